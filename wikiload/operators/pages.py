@@ -36,15 +36,8 @@ def well_formed(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("_corrupt_record").isNull())
 
 
-def coerce(raw: DataFrame) -> DataFrame:
-    """Convert raw page text to declared types, flagging bad values.
-
-    One row per well-formed raw page. ``id`` and revision ids become bigint,
-    ``is_redirect`` boolean and ``timestamp`` a UTC timestamp; a value that
-    fails becomes null and its field name is listed once in ``errors``
-    (sorted). A null revision array becomes empty. Extra input columns are
-    kept in front.
-    """
+def _coerced_columns(raw: DataFrame) -> list:
+    """Select list converting raw page columns (see :func:`coerce`)."""
     extra = _extra(raw, RAW_PAGE_COLUMNS)
     page_id, id_failed = to_long(F.col("id"))
     flag, flag_failed = to_bool(F.col("is_redirect"))
@@ -69,7 +62,7 @@ def coerce(raw: DataFrame) -> DataFrame:
         F.array(*[F.when(failed[name], F.lit(name)) for name in ERROR_FIELDS]),
         lambda e: e.isNotNull(),
     )
-    return well_formed(raw).select(
+    return [
         *extra,
         "title",
         page_id.alias("id"),
@@ -77,7 +70,25 @@ def coerce(raw: DataFrame) -> DataFrame:
         "redirect",
         F.transform(revs, typed).cast(T.ArrayType(TYPED_REVISION)).alias("revisions"),
         errors.alias("errors"),
-    )
+    ]
+
+
+def coerce(raw: DataFrame) -> DataFrame:
+    """Convert raw page text to declared types, flagging bad values.
+
+    One row per well-formed raw page. ``id`` and revision ids become bigint,
+    ``is_redirect`` boolean and ``timestamp`` a UTC timestamp; a value that
+    fails becomes null and its field name is listed once in ``errors``
+    (sorted). A null revision array becomes empty. Extra input columns are
+    kept in front.
+    """
+    return well_formed(raw).select(*_coerced_columns(raw))
+
+
+def coerce_all(raw: DataFrame) -> DataFrame:
+    """:func:`coerce` over every row, keeping ``_corrupt_record``, so one
+    pass can count corrupt, skipped and kept pages together."""
+    return raw.select(*_coerced_columns(raw), "_corrupt_record")
 
 
 def coercion_errors(raw: DataFrame) -> DataFrame:
@@ -176,7 +187,7 @@ def flatten(typed: DataFrame) -> DataFrame:
     front of the eight flat columns.
     """
     extra = _extra(typed, ["title", "id", "is_redirect", "redirect", "revisions", "errors"])
-    rev = F.col("revisions")[0]
+    rev = F.get(F.col("revisions"), 0)
     return typed.where((F.size("revisions") == 1) & (F.size("errors") == 0)).select(
         *extra,
         F.col("id").alias("page_id"),
