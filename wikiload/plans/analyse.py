@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from wikiload.operators import events as ev
 from wikiload.operators import samples as sm
-from wikiload.session import read_table, run_dir
+from wikiload.operators.ordered import previous_value, time_block
+from wikiload.session import cut_lineage, read_table, run_dir
 from wikiload.sources import loadlog
 
 
@@ -94,9 +95,7 @@ def events_to_load_log(spark: SparkSession, tables_dir: str, interval: str = "50
     folder under the shared folder by default); the sample rows are returned.
     """
     buckets = ev.progress_samples(_events(spark, tables_dir), interval)
-    prev = sm.previous_value(
-        buckets, ["run_id"], ["ts"], "ts", "prev_ts", sm.time_block(F.col("ts"), sm.BLOCK_SECONDS)
-    )
+    prev = previous_value(buckets, ["run_id"], ["ts"], "ts", "prev_ts", time_block(F.col("ts"), sm.BLOCK_SECONDS))
     since = F.coalesce(F.col("prev_ts"), F.col("start_ts"))
     gap_ms = F.unix_millis("ts") - F.unix_millis(since)
     run_ms = F.unix_millis("ts") - F.unix_millis("start_ts")
@@ -109,7 +108,7 @@ def events_to_load_log(spark: SparkSession, tables_dir: str, interval: str = "50
         F.when(run_ms != 0, F.lit(1000.0) * F.col("total_pages") / run_ms).alias("tot_ps"),
         F.lit(None).cast("bigint").alias("queue_length"),
     )
-    written = rows.checkpoint(eager=True)
+    written = cut_lineage(rows)
     loadlog.write_load_log(written, out_dir or f"{run_dir(spark, 'events-to-load-log')}/logs")
     return loadlog.with_lines(written).select(
         "run_id", "ts", "total_pages", "cycle_pages", "pages_ps", "tot_ps", "queue_length", "line"
@@ -142,7 +141,7 @@ def import_load_logs(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def load_log_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Samples written back as log lines, one folder per run."""
-    samples = _samples(spark, tables_dir).checkpoint(eager=True)
+    samples = cut_lineage(_samples(spark, tables_dir))
     loadlog.write_load_log(samples, out_dir or f"{run_dir(spark, 'load-log-write')}/logs")
     return loadlog.with_lines(samples).select("run_id", "ts", "line")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wikiload.functions.convert import file_name, leading_number
 from wikiload.operators import blocks, conform, pages, stats
 from wikiload.schemas import FLAT_COLUMNS, RAW_PAGE_COLUMNS
-from wikiload.session import read_table, run_dir
+from wikiload.session import cut_lineage, read_table, run_dir
 from wikiload.sources import dump, stage, zwi
 
 # --- raw pages ---------------------------------------------------------------
@@ -146,7 +146,7 @@ def convert_dump_to_stage(spark: SparkSession, tables_dir: str, out_dir: str | N
     ``stage`` itself, at most 5000 rows per file. Returns the staged rows.
     """
     out = out_dir or run_dir(spark, "convert-dump-to-stage")
-    raw = _dump_pages(spark, tables_dir).checkpoint(eager=True)
+    raw = cut_lineage(_dump_pages(spark, tables_dir))
     raw.where(F.col("_corrupt_record").isNotNull()).select("dump", "seq", F.col("_corrupt_record").alias("raw")).write.parquet(f"{out}/corrupt")
     pages.coercion_errors(raw).write.parquet(f"{out}/conversion_errors")
     pages.skipped_pages(raw).write.parquet(f"{out}/skipped")
@@ -182,7 +182,7 @@ def convert_dump_to_zwi(spark: SparkSession, tables_dir: str, out_dir: str | Non
     :func:`convert_dump_to_stage`. Returns one row per file written.
     """
     out = out_dir or run_dir(spark, "convert-dump-to-zwi")
-    raw = _dump_pages(spark, tables_dir).checkpoint(eager=True)
+    raw = cut_lineage(_dump_pages(spark, tables_dir))
     raw.where(F.col("_corrupt_record").isNotNull()).select("dump", "seq", F.col("_corrupt_record").alias("raw")).write.parquet(f"{out}/corrupt")
     pages.coercion_errors(raw).write.parquet(f"{out}/conversion_errors")
     pages.skipped_pages(raw).write.parquet(f"{out}/skipped")
@@ -261,3 +261,19 @@ def zwi_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 def text_size_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of decoded text size in bytes."""
     return stats.text_size_quantiles(zwi.decode_files(_zwi_files(spark, tables_dir)))
+
+
+# --- checks against the target -----------------------------------------------
+
+
+def key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of decoded block records that repeat or already exist in the target."""
+    rows = zwi.decode_files(_zwi_files(spark, tables_dir))
+    return conform.key_conflicts(rows, read_table(spark, tables_dir, "wiki_target"))
+
+
+def target_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows missing from, or differing in, the target."""
+    rows = conform.conform(zwi.decode_files(_zwi_files(spark, tables_dir)).select(*FLAT_COLUMNS))
+    expected = conform.single_ids(rows)
+    return conform.target_reconcile(expected, read_table(spark, tables_dir, "wiki_target"))

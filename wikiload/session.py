@@ -8,6 +8,7 @@ fresh sub-folder, so no run ever touches another run's files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +22,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Read from the running context, else from ``spark.checkpoint.dir``.
-    Raises when neither is set: a machine-local fallback would break on a
-    cluster, where every executor must see the same folder.
+    Read from the running context, else from ``spark.checkpoint.dir``. A
+    local-mode session with neither gets a fresh folder of its own, as the
+    driver is then the only machine; on a cluster the setting is required,
+    because every executor must see the same folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
-        return conf.rstrip("/")
+        spark.sparkContext.setCheckpointDir(conf)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wikiload-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder (see :func:`shared_dir`)."""
+    shared_dir(spark)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/wikiload/{job}-{uuid.uuid4().hex[:12]}"
@@ -45,4 +56,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     A reliable checkpoint survives executor loss, unlike a local one, and
     stops a long plan from being recomputed by every later action.
     """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)

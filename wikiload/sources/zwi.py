@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiload.functions import zwi_codec
+from wikiload.session import cut_lineage
 from wikiload.functions.convert import file_name, leading_number
 from wikiload.operators.blocks import assign_blocks
 from wikiload.schemas import ZWI_RECORD
@@ -255,4 +256,4 @@ def write_zwi(
     numbered = assign_blocks(encodable(rows), pages_per_file)
     cols = ["n", "file_no", "page_id", "title", "revision_id", "parent_id", "ts", "sha1", "revision_text", "is_redirect"]
     manifest = numbered.select(*cols).groupBy("file_no").applyInArrow(_file_writer(folder), MANIFEST_SCHEMA)
-    return manifest.checkpoint(eager=True)
+    return cut_lineage(manifest)
