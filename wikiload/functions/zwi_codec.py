@@ -78,15 +78,17 @@ def decode(content: bytes) -> Decoded:
     ignored.
     """
     size = len(content)
+    big_endian, trailing = False, 0
+    if size >= HEADER:
+        little = struct.unpack_from("<I", content, 2)[0]
+        big = struct.unpack_from(">I", content, 2)[0]
+        big_endian = little != size - HEADER and big == size - HEADER
+        declared = big if big_endian else little
+        trailing = max(size - HEADER - declared, 0)
     if size < 2 or content[:2] != MAGIC:
-        return Decoded("bad_magic")
+        return Decoded("bad_magic", big_endian_header=big_endian, trailing_bytes=trailing)
     if size < HEADER:
         return Decoded("truncated")
-    little = struct.unpack_from("<I", content, 2)[0]
-    big = struct.unpack_from(">I", content, 2)[0]
-    big_endian = little != size - HEADER and big == size - HEADER
-    declared = big if big_endian else little
-    trailing = max(size - HEADER - declared, 0)
     stream = content[HEADER : HEADER + declared]
     inflater = zlib.decompressobj(ZLIB_WBITS)
     try:
