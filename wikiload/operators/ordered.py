@@ -38,15 +38,18 @@ def running_sum(
     """Add ``out``: the sum of ``value`` over rows of the same key up to and
     including this row in ``order`` (rows must be unique in ``order``)."""
     keyed = df.withColumn(BLOCK, block)
-    w_in = Window.partitionBy(*keys, BLOCK).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
-    inner = keyed.withColumn(out, F.sum(value).over(w_in))
-    totals = keyed.groupBy(*keys, BLOCK).agg(F.sum(value).alias("_block_sum"))
+    w_block = Window.partitionBy(*keys, BLOCK)
+    w_in = w_block.orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    # Both window columns share one partitioning, so the input is shuffled
+    # once; the per-block sums below are read from the same shuffle.
+    inner = keyed.withColumn(out, F.sum(value).over(w_in)).withColumn("_block_sum", F.sum(value).over(w_block))
+    totals = inner.groupBy(*keys, BLOCK).agg(F.first("_block_sum").alias("_block_sum"))
     w_blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, BLOCK, F.coalesce(F.sum("_block_sum").over(w_blocks), F.lit(0)).alias("_offset"))
     return (
         inner.join(offsets, [*keys, BLOCK], "left")
         .withColumn(out, F.col(out) + F.col("_offset"))
-        .drop("_offset", BLOCK)
+        .drop("_offset", "_block_sum", BLOCK)
     )
 
 
@@ -62,17 +65,20 @@ def previous_value(
     (null for the first row of the key). Rows must be unique in ``order``."""
     keyed = df.withColumn(BLOCK, block)
     order_cols = _cols(order)
-    w_in = Window.partitionBy(*keys, BLOCK).orderBy(*order_cols)
-    inner = keyed.withColumn(out, F.lag(value).over(w_in)).withColumn("_first", F.row_number().over(w_in) == 1)
-    last = keyed.groupBy(*keys, BLOCK).agg(
-        F.max_by(F.col(value), F.struct(*order_cols)).alias("_last")
+    w_block = Window.partitionBy(*keys, BLOCK)
+    w_in = w_block.orderBy(*order_cols)
+    inner = (
+        keyed.withColumn(out, F.lag(value).over(w_in))
+        .withColumn("_first", F.row_number().over(w_in) == 1)
+        .withColumn("_last", F.max_by(F.col(value), F.struct(*order_cols)).over(w_block))
     )
+    last = inner.groupBy(*keys, BLOCK).agg(F.first("_last").alias("_last"))
     w_blocks = Window.partitionBy(*keys).orderBy(BLOCK)
     carried = last.select(*keys, BLOCK, F.lag("_last").over(w_blocks).alias("_carry"))
     return (
         inner.join(carried, [*keys, BLOCK], "left")
         .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out)))
-        .drop("_carry", "_first", BLOCK)
+        .drop("_carry", "_first", "_last", BLOCK)
     )
 
 
@@ -90,14 +96,15 @@ def max_before(
     column, so no task sees more than one block of rows.
     """
     keyed = df.withColumn("_pos", order_micros).withColumn(BLOCK, F.floor(F.col("_pos") / F.lit(block_seconds * 1_000_000)).cast("bigint"))
-    w_in = Window.partitionBy(BLOCK).orderBy("_pos").rangeBetween(Window.unboundedPreceding, -1)
-    inner = keyed.withColumn("_in_block", F.max(value).over(w_in))
-    block_max = keyed.groupBy(BLOCK).agg(F.max(value).alias("_block_max"))
+    w_block = Window.partitionBy(BLOCK)
+    w_in = w_block.orderBy("_pos").rangeBetween(Window.unboundedPreceding, -1)
+    inner = keyed.withColumn("_in_block", F.max(value).over(w_in)).withColumn("_block_max", F.max(value).over(w_block))
+    block_max = inner.groupBy(BLOCK).agg(F.first("_block_max").alias("_block_max"))
     # One row per block: the order of blocks is global, and small.
     w_blocks = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = block_max.select(BLOCK, F.max("_block_max").over(w_blocks).alias("_carry"))
     return (
         inner.join(carried, BLOCK, "left")
         .withColumn(out, F.greatest(F.col("_in_block"), F.col("_carry")))
-        .drop("_in_block", "_carry", "_pos", BLOCK)
+        .drop("_in_block", "_block_max", "_carry", "_pos", BLOCK)
     )

@@ -27,7 +27,10 @@ def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sm.import_samples(read_table(spark, tables_dir, "load_logs"))
+    """Parsed samples, materialised once: the analyses read them in several
+    branches (per-run starts, previous samples, totals), and parsing the
+    text lines is the costly step."""
+    return cut_lineage(sm.import_samples(read_table(spark, tables_dir, "load_logs")))
 
 
 # --- completion events -------------------------------------------------------
@@ -141,7 +144,7 @@ def import_load_logs(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def load_log_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Samples written back as log lines, one folder per run."""
-    samples = cut_lineage(_samples(spark, tables_dir))
+    samples = _samples(spark, tables_dir)
     loadlog.write_load_log(samples, out_dir or f"{run_dir(spark, 'load-log-write')}/logs")
     return loadlog.with_lines(samples).select("run_id", "ts", "line")
 
@@ -179,7 +182,7 @@ def analyse_load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "analyse-load-log")
     parsed = loadlog.parse_lines(read_table(spark, tables_dir, "load_logs"))
     sm.bad_lines(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return sm.analyse(sm.good_samples(parsed))
+    return sm.analyse(cut_lineage(sm.good_samples(parsed)))
 
 
 def queue_backpressure(spark: SparkSession, tables_dir: str) -> DataFrame:
