@@ -27,6 +27,12 @@ def _revisions(raw: Column | None = None) -> Column:
     return F.coalesce(col, F.array().cast(T.ArrayType(RAW_REVISION)))
 
 
+def _revision_count() -> Column:
+    """Number of revisions (0 when null), read through one small field so
+    that a Parquet scan of raw pages can skip the revision text."""
+    return F.size(F.coalesce(F.col("revision.id"), F.array().cast(T.ArrayType(T.StringType()))))
+
+
 def _extra(df: DataFrame, known: list[str]) -> list[str]:
     return [c for c in df.columns if c not in known]
 
@@ -113,13 +119,18 @@ def coercion_errors(raw: DataFrame) -> DataFrame:
         entry("id", null_index, F.col("id"), to_long(F.col("id"))[1]),
         entry("is_redirect", null_index, F.col("is_redirect"), to_bool(F.col("is_redirect"))[1]),
     )
+    # Walk the three checked fields by position rather than the revision
+    # structs, so a Parquet scan of raw pages need not read revision text.
+    rev_ids = F.coalesce(F.col("revision.id"), F.array().cast(T.ArrayType(T.StringType())))
+    parent_ids = F.col("revision.parentid")
+    times = F.col("revision.timestamp")
     rev_entries = F.flatten(
         F.transform(
-            _revisions(),
-            lambda r, i: F.array(
-                entry("revision.id", i + 1, r["id"], to_long(r["id"])[1]),
-                entry("revision.parentid", i + 1, r["parentid"], to_long(r["parentid"])[1]),
-                entry("revision.timestamp", i + 1, r["timestamp"], to_timestamp_utc(r["timestamp"])[1]),
+            rev_ids,
+            lambda rid, i: F.array(
+                entry("revision.id", i + 1, rid, to_long(rid)[1]),
+                entry("revision.parentid", i + 1, F.get(parent_ids, i), to_long(F.get(parent_ids, i))[1]),
+                entry("revision.timestamp", i + 1, F.get(times, i), to_timestamp_utc(F.get(times, i))[1]),
             ),
         )
     )
@@ -137,13 +148,13 @@ def single_revision(raw: DataFrame) -> DataFrame:
     Pages with several revisions are dropped whole; none is picked.
     """
     extra = _extra(raw, RAW_PAGE_COLUMNS)
-    return well_formed(raw).where(F.size(_revisions()) == 1).select(*extra, *_RAW_NON_CORRUPT)
+    return well_formed(raw).where(_revision_count() == 1).select(*extra, *_RAW_NON_CORRUPT)
 
 
 def skipped_pages(raw: DataFrame) -> DataFrame:
     """Well-formed pages dropped for their revision count, with the reason."""
     extra = _extra(raw, RAW_PAGE_COLUMNS)
-    n = F.size(_revisions())
+    n = _revision_count()
     return (
         well_formed(raw)
         .where(n != 1)
@@ -209,7 +220,7 @@ def flat_pages(raw: DataFrame) -> DataFrame:
 def page_count_columns(raw: DataFrame) -> list[Column]:
     """Aggregate expressions counting seen, kept, dropped and corrupt pages."""
     corrupt = F.col("_corrupt_record").isNotNull()
-    n = F.size(_revisions())
+    n = _revision_count()
     return [
         F.count_if(~corrupt).alias("seen"),
         F.count_if(~corrupt & (n == 1)).alias("kept"),

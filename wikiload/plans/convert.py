@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wikiload.functions.convert import file_name, leading_number
 from wikiload.operators import blocks, conform, pages, stats
 from wikiload.schemas import FLAT_COLUMNS, RAW_PAGE_COLUMNS
-from wikiload.session import cut_lineage, read_table, run_dir
+from wikiload.session import read_table, run_dir, write_and_read
 from wikiload.sources import dump, stage, zwi
 
 # --- raw pages ---------------------------------------------------------------
@@ -144,9 +144,11 @@ def convert_dump_to_stage(spark: SparkSession, tables_dir: str, out_dir: str | N
     (field and value of every bad value), ``skipped`` (pages without exactly
     one revision), ``counts`` (pages seen, kept, skipped, corrupt) and the
     ``stage`` itself, at most 5000 rows per file. Returns the staged rows.
+    The dumps are parsed once into ``parsed``; every output reads that copy
+    and only the columns it needs.
     """
     out = out_dir or run_dir(spark, "convert-dump-to-stage")
-    raw = cut_lineage(_dump_pages(spark, tables_dir))
+    raw = write_and_read(_dump_pages(spark, tables_dir), f"{out}/parsed")
     raw.where(F.col("_corrupt_record").isNotNull()).select("dump", "seq", F.col("_corrupt_record").alias("raw")).write.parquet(f"{out}/corrupt")
     pages.coercion_errors(raw).write.parquet(f"{out}/conversion_errors")
     pages.skipped_pages(raw).write.parquet(f"{out}/skipped")
@@ -182,7 +184,7 @@ def convert_dump_to_zwi(spark: SparkSession, tables_dir: str, out_dir: str | Non
     :func:`convert_dump_to_stage`. Returns one row per file written.
     """
     out = out_dir or run_dir(spark, "convert-dump-to-zwi")
-    raw = cut_lineage(_dump_pages(spark, tables_dir))
+    raw = write_and_read(_dump_pages(spark, tables_dir), f"{out}/parsed")
     raw.where(F.col("_corrupt_record").isNotNull()).select("dump", "seq", F.col("_corrupt_record").alias("raw")).write.parquet(f"{out}/corrupt")
     pages.coercion_errors(raw).write.parquet(f"{out}/conversion_errors")
     pages.skipped_pages(raw).write.parquet(f"{out}/skipped")

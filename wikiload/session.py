@@ -58,3 +58,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (a fresh run folder) and read it back.
+
+    Like :func:`cut_lineage` this ends the plan and survives executor loss,
+    but later readers get Parquet's column (and nested-field) pruning: a
+    job that scans the copy several times for small outputs reads only the
+    columns each output needs, not every page's full text.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
