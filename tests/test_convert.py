@@ -56,7 +56,9 @@ def _raw(spark, rows):
 
 
 def test_error_list_and_flatten(spark):
-    rev = lambda i, p, t: (i, p, t, "s", "x")
+    def rev(i, p, t):
+        return (i, p, t, "s", "x")
+
     raw = _raw(
         spark,
         [

@@ -9,7 +9,7 @@ import string
 
 from pyspark.sql import functions as F
 
-from wikiload.operators import pages
+from wikiload.operators import pages, stats
 from wikiload.sources import dump
 
 # A made-up dump with the awkward cases: entities, padding, a redirect tag,
@@ -41,6 +41,22 @@ CUT_OFF = """<mediawiki>
   <page><title>Cut</title><id>9</id><revision><id>19</id><text>abc"""
 
 
+# A made-up dump spread over namespaces: an article and its talk page, a
+# page with two revisions, one whose id does not convert, one without a
+# namespace, one with a non-numeric namespace and no revision, and a
+# malformed page.
+NS_DUMP = """<mediawiki>
+  <page><title>Art</title><ns>0</ns><id>1</id><revision><id>1</id><timestamp>2022-08-01T00:00:00Z</timestamp><text>héllo</text></revision></page>
+  <page><title>Talk:Art</title><ns>1</ns><id>2</id><revision><id>2</id><text>ab</text></revision></page>
+  <page><title>Two</title><ns>0</ns><id>3</id><revision><id>3</id></revision><revision><id>4</id></revision></page>
+  <page><title>Bad</title><ns>0</ns><id>x</id><revision><id>5</id><text>zzz</text></revision></page>
+  <page><title>NoNs</title><id>6</id><revision><id>6</id><text>€</text></revision></page>
+  <page><title>Odd</title><ns>main</ns><id>7</id></page>
+  <page><title>Fish & chips</title><ns>0</ns><id>8</id><revision><id>8</id><text>x</text></revision></page>
+</mediawiki>
+"""
+
+
 def _write(folder, name, text):
     folder.mkdir(parents=True, exist_ok=True)
     with bz2.open(folder / name, "wt", encoding="utf-8") as out:
@@ -123,3 +139,21 @@ def test_fragments_and_files_agree(spark, data_dir, scratch):
     by_files = dump.read_dump(spark, str(scratch / "files")).drop("seq")
     assert by_fragments.exceptAll(by_files).count() == 0
     assert by_files.exceptAll(by_fragments).count() == 0
+
+
+def test_namespace_summary(spark, scratch):
+    _write(scratch / "dumps", "ns.xml.bz2", NS_DUMP)
+    raw = dump.read_dump(spark, str(scratch / "dumps"), extra_fields=("ns",))
+    assert raw.columns[:3] == ["dump", "seq", "ns"]
+    got = sorted(
+        (tuple(r) for r in stats.namespace_summary(pages.coerce(raw)).collect()),
+        key=lambda r: (r[1] is None, r[1] or 0),
+    )
+    # dump, ns, pages, kept, skipped, failed, chars, bytes
+    assert got == [
+        ("ns.xml.bz2", 0, 3, 1, 1, 1, 5, 6),
+        ("ns.xml.bz2", 1, 1, 1, 0, 0, 2, 2),
+        ("ns.xml.bz2", None, 2, 1, 1, 0, 1, 3),
+    ]
+    without = dump.read_dump(spark, str(scratch / "dumps"))
+    assert without.drop("seq").exceptAll(raw.drop("seq", "ns")).count() == 0

@@ -53,7 +53,9 @@ def test_assign_blocks_against_sorting(spark):
     df = spark.createDataFrame(rows, "page_id bigint, revision_id bigint")
     numbered = blocks.assign_blocks(df, size=50, partitions=7).collect()
     assert sorted(r["n"] for r in numbered) == list(range(1, len(rows) + 1))
-    key = lambda r: (r[0] is None, r[0] or 0, r[1] is None, r[1] or 0)
+    def key(r):
+        return (r[0] is None, r[0] or 0, r[1] is None, r[1] or 0)
+
     expected = sorted(rows, key=key)
     by_n = sorted(numbered, key=lambda r: r["n"])
     assert [(r["page_id"], r["revision_id"]) for r in by_n] == expected

@@ -143,6 +143,37 @@ def load_stalls(events: DataFrame, gap_seconds: float = 60.0, block_seconds: int
     )
 
 
+def worker_stalls(events: DataFrame, gap_seconds: float = 60.0, block_seconds: int = 3600) -> DataFrame:
+    """Gaps longer than ``gap_seconds`` between consecutive distinct event
+    times of one worker of a run, with ``run_stalled``.
+
+    ``run_stalled`` is true when no other worker of the run completed a
+    batch during the gap either, so the whole load stood still (the
+    database, or the source, was stuck); false means only this worker's
+    connection was. A worker gap contains no run event exactly when its two
+    ends are consecutive event times of the run, so this is an equi-join
+    with the run's own gaps rather than a range join. Events without a
+    worker form their own group.
+    """
+    unique = dedupe_events(events)
+    times = unique.select("run_id", "worker", "ts").distinct()
+    block = time_block(F.col("ts"), block_seconds)
+    per_worker = previous_value(times, ["run_id", "worker"], ["ts"], "ts", "prev_ts", block)
+    seconds = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / F.lit(1_000_000.0)
+    gaps = per_worker.where(seconds > gap_seconds).select(
+        "run_id", "worker", F.col("prev_ts").alias("stall_start"), F.col("ts").alias("stall_end"), seconds.alias("seconds")
+    )
+    run_times = unique.select("run_id", "ts").distinct()
+    run_gaps = (
+        previous_value(run_times, ["run_id"], ["ts"], "ts", "prev_ts", block)
+        .where(seconds > gap_seconds)
+        .select("run_id", F.col("prev_ts").alias("stall_start"), F.col("ts").alias("stall_end"), F.lit(True).alias("_run"))
+    )
+    return gaps.join(run_gaps, ["run_id", "stall_start", "stall_end"], "left").select(
+        "run_id", "worker", "stall_start", "stall_end", "seconds", F.coalesce(F.col("_run"), F.lit(False)).alias("run_stalled")
+    )
+
+
 def late_events(events: DataFrame, lateness_seconds: float = 600.0, block_seconds: int = 3600) -> DataFrame:
     """Events whose ``ts`` is older than the watermark at their arrival.
 

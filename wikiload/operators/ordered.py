@@ -27,6 +27,19 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
+def _join_blocks(inner: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a per-(key, block) summary back onto the rows. Keys match
+    null-safely, so a series whose key is null still carries across blocks;
+    ``<=>`` stays an equi-join key for the planner."""
+    right = summary.select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+        F.col(BLOCK).alias("_key_block"),
+        *[c for c in summary.columns if c not in (*keys, BLOCK)],
+    )
+    cond = [inner[k].eqNullSafe(right[f"_key{i}"]) for i, k in enumerate(keys)] + [inner[BLOCK] == right["_key_block"]]
+    return inner.join(right, cond, "left").drop(*[f"_key{i}" for i in range(len(keys))], "_key_block")
+
+
 def running_sum(
     df: DataFrame,
     keys: Sequence[str],
@@ -47,7 +60,7 @@ def running_sum(
     w_blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, BLOCK, F.coalesce(F.sum("_block_sum").over(w_blocks), F.lit(0)).alias("_offset"))
     return (
-        inner.join(offsets, [*keys, BLOCK], "left")
+        _join_blocks(inner, offsets, keys)
         .withColumn(out, F.col(out) + F.col("_offset"))
         .drop("_offset", "_block_sum", BLOCK)
     )
@@ -76,7 +89,7 @@ def previous_value(
     w_blocks = Window.partitionBy(*keys).orderBy(BLOCK)
     carried = last.select(*keys, BLOCK, F.lag("_last").over(w_blocks).alias("_carry"))
     return (
-        inner.join(carried, [*keys, BLOCK], "left")
+        _join_blocks(inner, carried, keys)
         .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out)))
         .drop("_carry", "_first", "_last", BLOCK)
     )

@@ -71,3 +71,28 @@ def text_size_quantiles(rows: DataFrame, qs=(0.5, 0.9, 0.99, 0.999), accuracy: i
     return agg.select(F.inline(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("v").alias("value")))).select(
         F.col("q").cast("double").alias("q"), F.col("value").cast("bigint").alias("value")
     )
+
+
+def namespace_summary(typed: DataFrame) -> DataFrame:
+    """Per dump and namespace: pages, kept, skipped and failed pages, and
+    the text size of kept pages in code points and UTF-8 bytes.
+
+    Input is converted pages (see :func:`wikiload.operators.pages.coerce`)
+    carrying ``dump`` and the namespace element ``ns`` as text. ``ns`` is
+    reported as an integer; an absent or non-numeric namespace is null.
+    ``skipped`` pages have other than one revision; ``failed`` pages have
+    one but a value that does not convert. Sizing a load by namespace tells
+    how much of a dump is articles and how much talk, user or template text.
+    """
+    n = F.size("revisions")
+    clean = F.size("errors") == 0
+    kept = (n == 1) & clean
+    text = F.when(kept, F.get(F.col("revisions"), 0)["text"])
+    return typed.groupBy("dump", F.col("ns").try_cast("int").alias("ns")).agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(kept).alias("kept"),
+        F.count_if(n != 1).alias("skipped"),
+        F.count_if((n == 1) & ~clean).alias("failed"),
+        F.coalesce(F.sum(F.char_length(text)), F.lit(0)).cast("bigint").alias("chars"),
+        F.coalesce(F.sum(utf8_length(text)), F.lit(0)).cast("bigint").alias("bytes"),
+    )

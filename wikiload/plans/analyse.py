@@ -76,6 +76,12 @@ def load_stalls(spark: SparkSession, tables_dir: str, gap_seconds: float = 60.0)
     return ev.load_stalls(_events(spark, tables_dir), gap_seconds)
 
 
+def load_gaps_by_worker(spark: SparkSession, tables_dir: str, gap_seconds: float = 60.0) -> DataFrame:
+    """Intervals in which one worker of a run completed no batch for over
+    ``gap_seconds``, and whether the whole run stood still meanwhile."""
+    return ev.worker_stalls(_events(spark, tables_dir), gap_seconds)
+
+
 def late_event_report(spark: SparkSession, tables_dir: str, lateness_seconds: float = 600.0) -> DataFrame:
     """Events that arrived after the watermark had passed their time."""
     return ev.late_event_report(_events(spark, tables_dir), lateness_seconds)

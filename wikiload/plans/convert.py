@@ -157,6 +157,12 @@ def convert_dump_to_stage(spark: SparkSession, tables_dir: str, out_dir: str | N
     return stage.read_stage(spark, f"{out}/stage")
 
 
+def dump_namespace_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages, kept pages and kept text size per dump and namespace."""
+    raw = dump.scan_fragments(read_table(spark, tables_dir, "dump_pages"), extra_fields=("ns",))
+    return stats.namespace_summary(pages.coerce(raw))
+
+
 def duplicate_pages_across_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page ids whose kept rows repeat within or across dumps."""
     return stats.duplicate_pages(dump_flat_pages(spark, tables_dir))

@@ -22,8 +22,11 @@ scalar still text, with malformed pages kept as ``_corrupt_record``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wikiload.functions.convert import file_name
 from wikiload.schemas import RAW_PAGE, RAW_PAGE_COLUMNS
@@ -109,14 +112,22 @@ def dump_closed(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_pages(texts: DataFrame) -> DataFrame:
+def parse_pages(texts: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Parse page texts into raw pages, keeping ``dump`` and ``seq``.
 
     Output columns: ``dump``, ``seq`` and the raw page columns. Every scalar
     stays text; a missing element is null and an empty one ''. A page with
     no revision gets an empty array. A page that is not well-formed, or was
     cut off, has only ``_corrupt_record`` set, holding its raw text.
+
+    ``extra_fields`` names further scalar page elements (such as ``ns``) to
+    read as text; they come after ``seq`` and ride along as extra columns
+    through the page operators.
     """
+    schema = T.StructType(
+        [*[T.StructField(name, T.StringType()) for name in extra_fields if name not in RAW_PAGE_COLUMNS], *RAW_PAGE.fields]
+    )
+    extras = [f.name for f in schema.fields if f.name not in RAW_PAGE_COLUMNS]
     # The parse sits inside a generator so that later filters on its fields
     # are not pushed below it, which would parse every page twice.
     parsed = texts.select(
@@ -124,11 +135,11 @@ def parse_pages(texts: DataFrame) -> DataFrame:
         "seq",
         "page_xml",
         "complete",
-        F.inline(F.array(F.struct(F.from_xml(F.col("page_xml"), RAW_PAGE, XML_OPTIONS).alias("p")))),
+        F.inline(F.array(F.struct(F.from_xml(F.col("page_xml"), schema, XML_OPTIONS).alias("p")))),
     )
     bad = (~F.col("complete")) | F.col("p._corrupt_record").isNotNull()
     empty_revisions = F.array().cast(RAW_PAGE["revision"].dataType)
-    cols = []
+    cols = [F.when(~bad, F.col(f"p.{name}")).alias(name) for name in extras]
     for name in RAW_PAGE_COLUMNS:
         if name == "_corrupt_record":
             cols.append(F.when(bad, F.col("page_xml")).alias(name))
@@ -139,14 +150,14 @@ def parse_pages(texts: DataFrame) -> DataFrame:
     return parsed.select("dump", "seq", *cols)
 
 
-def scan_fragments(fragments: DataFrame) -> DataFrame:
+def scan_fragments(fragments: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Raw pages (with ``dump`` and ``seq``) from split dump text."""
-    return parse_pages(fragment_page_texts(fragments))
+    return parse_pages(fragment_page_texts(fragments), extra_fields)
 
 
-def read_dump(spark: SparkSession, path: str) -> DataFrame:
+def read_dump(spark: SparkSession, path: str, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Raw pages (with ``dump`` and ``seq``) from dump files at ``path``."""
-    return parse_pages(read_dump_texts(spark, path))
+    return parse_pages(read_dump_texts(spark, path), extra_fields)
 
 
 def read_dump_xml_source(spark: SparkSession, path: str) -> DataFrame:
