@@ -7,7 +7,7 @@ keep per-group state bounded however large a group is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikiload.functions.convert import utf8_length
@@ -38,18 +38,28 @@ def approx_distinct_titles(tagged: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's values. The JSON form keeps field boundaries and
+    tells a null (field left out) from an empty string, so equal digests
+    mean equal rows, nulls equal."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+
+
 def duplicate_pages(tagged: DataFrame) -> DataFrame:
     """Page ids with more than one row: copies, the dumps holding them and
-    whether all copies are equal in every column (nulls equal)."""
-    row = F.struct(*[F.col(c) for c in FLAT_COLUMNS])
+    whether all copies are equal in every column (nulls equal).
+
+    Copies are compared by row digest, so the shuffle carries 32 bytes per
+    row instead of its text; differing digests prove a difference.
+    """
     per_id = tagged.where(F.col("page_id").isNotNull()).groupBy("page_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.array_sort(F.collect_set("dump")).alias("dumps"),
-        F.min(row).alias("_lo"),
-        F.max(row).alias("_hi"),
+        F.min(row_digest(FLAT_COLUMNS)).alias("_lo"),
+        F.max(row_digest(FLAT_COLUMNS)).alias("_hi"),
     )
     return per_id.where(F.col("copies") > 1).select(
-        "page_id", "copies", "dumps", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
+        "page_id", "copies", "dumps", (F.col("_lo") == F.col("_hi")).alias("identical")
     )
 
 
