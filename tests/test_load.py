@@ -73,3 +73,33 @@ def test_stage_replaces_without_deleting(spark, scratch):
     files = [f for f in os.listdir(first) if f.endswith(".parquet")]
     assert len(files) >= 3
     assert all(pq.read_metadata(os.path.join(first, f)).num_rows <= 5 for f in files)
+
+
+TARGET = "page_id int, revision_id int, parent_id int, ts timestamp_ntz, sha1 string, is_redirect boolean, revision_text string, title string"
+
+
+def test_reconcile_reports_missing_and_differing_columns(spark):
+    ts = dt.datetime(2022, 8, 1)
+    expected = [
+        (1, 10, None, ts, "s", False, "Text", "A"),  # equal
+        (2, 20, None, ts, "s", False, "Text", "B"),  # missing from the target
+        (3, 30, None, ts, "s", False, "Text", "C"),  # text differs in case
+        (4, 40, None, ts, "s", False, None, "D"),  # null against empty text
+        (5, 50, 7, ts, "s", False, "Text ", "E"),  # trailing space, parent and time differ
+        (6, 60, None, ts, None, None, "", "F"),  # nulls equal nulls
+    ]
+    actual = [
+        (1, 10, None, ts, "s", False, "Text", "A"),
+        (3, 30, None, ts, "s", False, "text", "C"),
+        (4, 40, None, ts, "s", False, "", "D"),
+        (5, 50, None, ts + dt.timedelta(seconds=1), "s", False, "Text", "E"),
+        (6, 60, None, ts, None, None, "", "F"),
+        (9, 90, None, ts, "s", False, "x", "Z"),  # only in the target: not reported
+    ]
+    got = conform.target_reconcile(spark.createDataFrame(expected, TARGET), spark.createDataFrame(actual, TARGET))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (2, "missing", []),
+        (3, "differs", ["revision_text"]),
+        (4, "differs", ["revision_text"]),
+        (5, "differs", ["parent_id", "revision_text", "ts"]),
+    ]
