@@ -6,7 +6,7 @@
   median absolute deviation of interval rates (bounded quantile sketches)
   and flags intervals far from the median.
 * :func:`warmup_detection` finds, per run, the first minute whose trailing
-  rate reaches a share of the run's steady rate.
+  rate reaches a share of the run's steady rate, from events and from logs.
 """
 
 from __future__ import annotations
@@ -97,8 +97,8 @@ def warmup_end(series: DataFrame, window_points: int = 5, share: float = 0.9) ->
     """First point per run whose trailing mean rate reaches ``share`` of the
     run's steady rate (the median rate of the run's second half).
 
-    ``series`` has run_id, ts and rate, one row per run and interval; a run
-    has one row per minute or sample, so a per-run window is small.
+    ``series`` has run_id, ts and rate, one row per run and minute (see
+    :func:`minute_rates`), so a per-run window stays small.
     """
     w = Window.partitionBy("run_id").orderBy("ts")
     trailing = F.avg("rate").over(w.rowsBetween(-(window_points - 1), 0))
@@ -116,11 +116,26 @@ def warmup_end(series: DataFrame, window_points: int = 5, share: float = 0.9) ->
     )
 
 
+def minute_rates(intervals: DataFrame, seconds: int = 60) -> DataFrame:
+    """Per run and epoch-aligned bucket of ``seconds``: the bucket end as
+    ``ts`` and the pages finished in it per second as ``rate``. ``intervals``
+    has run_id, ts and the pages finished up to ``ts`` since the previous
+    row, ``pages``. Empty buckets give no row."""
+    return (
+        intervals.groupBy("run_id", F.window("ts", f"{seconds} seconds").alias("w"))
+        .agg(F.sum("pages").alias("pages"))
+        .select("run_id", F.col("w.end").alias("ts"), (F.col("pages") / F.lit(float(seconds))).alias("rate"))
+    )
+
+
 def warmup_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Warm-up end per run, from completion events (per-minute rates) and
-    from the load log (recomputed interval rates), with the source named."""
-    buckets = ev.progress_samples(read_table(spark, tables_dir, "load_events"), "60 seconds")
-    from_events = warmup_end(buckets.select("run_id", "ts", (F.col("pages") / F.lit(60.0)).alias("rate")))
+    """Warm-up end per run, from completion events and from the load log
+    (interval pages recomputed from logged totals), each as per-minute
+    rates, with the source named. Bucketing first keeps every run's series
+    at one row per minute however many events or samples it holds."""
+    events = ev.counted_events(read_table(spark, tables_dir, "load_events")).select("run_id", "ts", "pages")
+    from_events = warmup_end(minute_rates(events))
     samples = sm.import_samples(read_table(spark, tables_dir, "load_logs"))
-    from_logs = warmup_end(sm.interval_rate(samples).select("run_id", "ts", F.col("pages_ps").alias("rate")).where(F.col("rate").isNotNull()))
+    deltas = sm.interval_rate(samples).select("run_id", "ts", F.col("cycle_pages").alias("pages"))
+    from_logs = warmup_end(minute_rates(deltas))
     return from_events.withColumn("source", F.lit("load_events")).unionByName(from_logs.withColumn("source", F.lit("load_logs")))
