@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from wikiload.functions.convert import to_bool, to_long, to_timestamp_utc
 from wikiload.operators import pages
+from wikiload.plans import convert
 
 
 def _convert(spark, fn, values):
@@ -80,3 +82,22 @@ def test_error_list_and_flatten(spark):
     assert [r["page_id"] for r in flat] == [1, 1]
     counts = pages.page_counts(raw).first().asDict()
     assert counts == {"seen": 4, "kept": 3, "no_revision": 1, "multiple_revisions": 0, "corrupt": 1}
+
+
+def test_stage_size_forecast_measures_written_files(spark, data_dir, scratch):
+    tables = str(data_dir / "odd")
+    got = {r["format"]: r for r in convert.stage_size_forecast(spark, tables, str(scratch / "forecast")).collect()}
+    flat = convert.dump_flat_pages(spark, tables).collect()
+
+    def on_disk(folder, suffix):
+        sizes = [os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files if f.endswith(suffix)]
+        return len(sizes), sum(sizes)
+
+    assert (got["parquet"]["files"], got["parquet"]["bytes"]) == on_disk(scratch / "forecast" / "stage", ".parquet")
+    assert (got["zwi"]["files"], got["zwi"]["bytes"]) == on_disk(scratch / "forecast" / "zwi", ".zwi")
+    assert got["parquet"]["pages"] == got["text"]["pages"] == len(flat)
+    encodable = [r for r in flat if r["page_id"] is not None and r["revision_id"] is not None and r["ts"] is not None]
+    assert got["zwi"]["pages"] == len(encodable)
+    text = sum(len((r["revision_text"] or "").encode()) + len((r["title"] or "").encode()) for r in flat)
+    assert got["text"]["bytes"] == text
+    assert got["text"]["bytes_per_million_pages"] == text * 1_000_000 / len(flat)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiload.functions.convert import file_name, leading_number
+from wikiload.functions.convert import file_name, leading_number, utf8_length
 from wikiload.operators import blocks, conform, pages, stats
 from wikiload.schemas import FLAT_COLUMNS, RAW_PAGE_COLUMNS
 from wikiload.session import read_table, run_dir, write_and_read
@@ -163,6 +163,47 @@ def dump_namespace_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.namespace_summary(pages.coerce(raw))
 
 
+def stage_size_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stage bytes per million pages, measured by staging the dumps.
+
+    The kept pages are written once as the Parquet stage and once as
+    ``.zwi`` files under ``out_dir`` (a fresh folder by default), and the
+    written files are measured. One row per format: ``parquet``, ``zwi``,
+    and ``text`` (UTF-8 bytes of revision text and title, the uncompressed
+    payload; no files). Columns: format, files, pages, bytes and
+    bytes_per_million_pages, to size a stage before converting a whole dump.
+    """
+    out = out_dir or run_dir(spark, "stage-size-forecast")
+    flat = write_and_read(dump_flat_pages(spark, tables_dir).select(*FLAT_COLUMNS), f"{out}/flat")
+    staged = stage.write_stage(flat, f"{out}/stage")
+    parquet_files = zwi.read_files(spark, staged, "*.parquet").select("length")
+    # Row count from the Parquet footers: one number, no data scan.
+    staged_rows = spark.read.parquet(staged).count()
+    parquet = parquet_files.agg(
+        F.lit("parquet").alias("format"),
+        F.count(F.lit(1)).alias("files"),
+        F.lit(staged_rows).cast("bigint").alias("pages"),
+        F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("bytes"),
+    )
+    manifest = zwi.write_zwi(flat, f"{out}/zwi")
+    block_files = manifest.agg(
+        F.lit("zwi").alias("format"),
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum("pages"), F.lit(0)).cast("bigint").alias("pages"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+    )
+    payload = F.coalesce(utf8_length(F.col("revision_text")), F.lit(0)) + F.coalesce(utf8_length(F.col("title")), F.lit(0))
+    text = flat.agg(
+        F.lit("text").alias("format"),
+        F.lit(None).cast("bigint").alias("files"),
+        F.count(F.lit(1)).alias("pages"),
+        F.coalesce(F.sum(payload), F.lit(0)).cast("bigint").alias("bytes"),
+    )
+    sizes = parquet.unionByName(block_files).unionByName(text)
+    per_million = F.when(F.col("pages") > 0, F.col("bytes") * F.lit(1_000_000.0) / F.col("pages"))
+    return sizes.select("format", "files", "pages", "bytes", per_million.alias("bytes_per_million_pages"))
+
+
 def duplicate_pages_across_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page ids whose kept rows repeat within or across dumps."""
     return stats.duplicate_pages(dump_flat_pages(spark, tables_dir))
