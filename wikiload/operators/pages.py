@@ -213,8 +213,36 @@ def flatten(typed: DataFrame) -> DataFrame:
 
 
 def flat_pages(raw: DataFrame) -> DataFrame:
-    """Raw pages to flat pages: convert, keep single clean revisions, flatten."""
-    return flatten(coerce(raw))
+    """Raw pages to flat pages: convert, keep single clean revisions, flatten.
+
+    The same rows as ``flatten(coerce(raw))``, but since only pages with
+    one revision are kept, just that revision's fields are converted, with
+    no function over the whole revision array. Checks then read only the
+    fields they test, so a scan feeding key checks can skip revision text.
+    """
+    extra = _extra(raw, RAW_PAGE_COLUMNS)
+    rev = F.get(F.col("revision"), 0)
+    page_id, id_failed = to_long(F.col("id"))
+    flag, flag_failed = to_bool(F.col("is_redirect"))
+    revision_id, revision_failed = to_long(rev["id"])
+    parent_id, parent_failed = to_long(rev["parentid"])
+    ts, ts_failed = to_timestamp_utc(rev["timestamp"])
+    clean = ~(id_failed | flag_failed | revision_failed | parent_failed | ts_failed)
+    return (
+        well_formed(raw)
+        .where((_revision_count() == 1) & clean)
+        .select(
+            *extra,
+            page_id.alias("page_id"),
+            revision_id.alias("revision_id"),
+            parent_id.alias("parent_id"),
+            whole_seconds(ts).alias("ts"),
+            rev["sha1"].alias("sha1"),
+            F.coalesce(flag, F.lit(False)).alias("is_redirect"),
+            rev["text"].alias("revision_text"),
+            F.col("title"),
+        )
+    )
 
 
 def page_count_columns(raw: DataFrame) -> list[Column]:
