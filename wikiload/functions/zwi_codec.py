@@ -24,7 +24,7 @@ BLOCK_END = 0xD0
 NULL_STRING = 0xFFFFFFFF
 HEADER = 6
 
-# zlib settings of the original writer: level 5, largest window, memLevel 9.
+# zlib settings of .zwi blocks: level 5, largest window, memLevel 9.
 ZLIB_LEVEL = 5
 ZLIB_WBITS = 15
 ZLIB_MEMLEVEL = 9

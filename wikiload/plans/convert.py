@@ -225,8 +225,9 @@ def approx_distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def convert_dump_to_zwi(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole convert job writing numbered ``.zwi`` files, as the original
-    converter does. Rows that cannot be encoded go to ``refused``; corrupt
+    """Whole convert job writing numbered ``.zwi`` block files instead of
+    Parquet, for loaders that read that format. Rows that cannot be encoded
+    go to ``refused``; corrupt
     pages, conversion errors and skipped pages are quarantined as in
     :func:`convert_dump_to_stage`. Returns one row per file written.
     """
