@@ -5,11 +5,13 @@ from __future__ import annotations
 import bz2
 import datetime as dt
 import random
+import re
 import string
 
 from pyspark.sql import functions as F
 
 from wikiload.operators import pages, stats
+from wikiload.plans import convert
 from wikiload.sources import dump
 
 # A made-up dump with the awkward cases: entities, padding, a redirect tag,
@@ -157,3 +159,23 @@ def test_namespace_summary(spark, scratch):
     ]
     without = dump.read_dump(spark, str(scratch / "dumps"))
     assert without.drop("seq").exceptAll(raw.drop("seq", "ns")).count() == 0
+
+
+def _fragment_table(spark, folder, dumps):
+    """Dump texts split after each closing page tag, as a dump_pages table."""
+    rows = []
+    for name, text in dumps.items():
+        for seq, piece in enumerate(p for p in re.split(r"(?<=</page>)", text) if p):
+            rows.append((len(rows), name, seq, piece))
+    spark.createDataFrame(rows, "frag_id bigint, dump string, seq bigint, xml string").write.parquet(str(folder / "dump_pages.parquet"))
+
+
+def test_dump_file_summary(spark, scratch):
+    _fragment_table(spark, scratch, {"edge": EDGE_DUMP, "cut": CUT_OFF, "amp": BAD_AMP})
+    got = sorted(tuple(r) for r in convert.dump_file_summary(spark, str(scratch)).collect())
+    # dump, pages, corrupt, kept, skipped, min_page_id, max_page_id, truncated
+    assert got == [
+        ("amp", 1, 1, 0, 0, None, None, False),
+        ("cut", 2, 1, 1, 0, 8, 8, True),
+        ("edge", 6, 0, 4, 2, 1, 2147483648, False),
+    ]

@@ -109,30 +109,27 @@ def dump_flat_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dump_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dump: pages, corrupt, kept, skipped, kept id range, truncation."""
-    fragments = read_table(spark, tables_dir, "dump_pages")
-    raw = dump.scan_fragments(fragments)
+    # One scan of the dump text: every fragment is checked for the closing
+    # root tag, and fragments holding a page are parsed in the same pass.
+    fragments = read_table(spark, tables_dir, "dump_pages").select(
+        "dump", "seq", "xml", F.col("xml").contains(dump.ROOT_CLOSE).alias("_closes")
+    )
+    texts = dump.fragment_page_texts(fragments, carry=["_closes"], keep_unpaged=True)
+    raw = dump.parse_pages(texts, carry=["_closes", "has_page"])
     typed = pages.coerce_all(raw)
-    corrupt = F.col("_corrupt_record").isNotNull()
+    is_page = F.col("has_page")
+    corrupt = is_page & F.col("_corrupt_record").isNotNull()
+    well_formed = is_page & F.col("_corrupt_record").isNull()
     n = F.size("revisions")
-    kept = ~corrupt & (n == 1) & (F.size("errors") == 0)
-    per_dump = typed.groupBy("dump").agg(
-        F.count(F.lit(1)).alias("pages"),
+    kept = well_formed & (n == 1) & (F.size("errors") == 0)
+    return typed.groupBy("dump").agg(
+        F.count_if(is_page).alias("pages"),
         F.count_if(corrupt).alias("corrupt"),
         F.count_if(kept).alias("kept"),
-        F.count_if(~corrupt & (n != 1)).alias("skipped"),
+        F.count_if(well_formed & (n != 1)).alias("skipped"),
         F.min(F.when(kept, F.col("id"))).alias("min_page_id"),
         F.max(F.when(kept, F.col("id"))).alias("max_page_id"),
-    )
-    closed = fragments.groupBy("dump").agg(F.max(F.col("xml").contains(dump.ROOT_CLOSE)).alias("_closed"))
-    return per_dump.join(closed, "dump", "full_outer").select(
-        "dump",
-        F.coalesce("pages", F.lit(0)).alias("pages"),
-        F.coalesce("corrupt", F.lit(0)).alias("corrupt"),
-        F.coalesce("kept", F.lit(0)).alias("kept"),
-        F.coalesce("skipped", F.lit(0)).alias("skipped"),
-        "min_page_id",
-        "max_page_id",
-        (~F.coalesce(F.col("_closed"), F.lit(False))).alias("truncated"),
+        (~F.max("_closes")).alias("truncated"),
     )
 
 

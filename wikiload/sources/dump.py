@@ -52,7 +52,7 @@ def _upto_last_close(text: Column) -> Column:
     return F.substring(text, F.lit(1), end)
 
 
-def fragment_page_texts(fragments: DataFrame) -> DataFrame:
+def fragment_page_texts(fragments: DataFrame, carry: Sequence[str] = (), keep_unpaged: bool = False) -> DataFrame:
     """Page texts from dump fragments split after each ``</page>``.
 
     ``fragments`` has ``dump``, ``seq`` and ``xml``; a dump is its fragments
@@ -61,16 +61,25 @@ def fragment_page_texts(fragments: DataFrame) -> DataFrame:
     ``<siteinfo>`` header in front of the first page is cut away. A page
     without a closing tag can only be the last fragment of its dump, i.e. a
     page cut off at the end of the file.
+
+    ``carry`` names input columns to pass through after ``seq``. With
+    ``keep_unpaged`` fragments without a page are kept too, with a null
+    ``page_xml`` and ``has_page`` false, so one scan can also look at them.
     """
     start = F.instr(F.col("xml"), PAGE_OPEN)
     from_open = F.substring(F.col("xml"), start, F.lit(2**31 - 1))
     complete = F.instr(from_open, PAGE_CLOSE) > 0
-    return fragments.where(start > 0).select(
+    has_page = start > 0
+    cols = [
         "dump",
         "seq",
-        F.when(complete, _upto_last_close(from_open)).otherwise(from_open).alias("page_xml"),
-        complete.alias("complete"),
-    )
+        *carry,
+        F.when(has_page, F.when(complete, _upto_last_close(from_open)).otherwise(from_open)).alias("page_xml"),
+        F.when(has_page, complete).alias("complete"),
+    ]
+    if keep_unpaged:
+        return fragments.select(*cols, has_page.alias("has_page"))
+    return fragments.where(has_page).select(*cols)
 
 
 def read_dump_texts(spark: SparkSession, path: str, **text_options: str) -> DataFrame:
@@ -112,7 +121,7 @@ def dump_closed(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_pages(texts: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+def parse_pages(texts: DataFrame, extra_fields: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Parse page texts into raw pages, keeping ``dump`` and ``seq``.
 
     Output columns: ``dump``, ``seq`` and the raw page columns. Every scalar
@@ -122,7 +131,8 @@ def parse_pages(texts: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame
 
     ``extra_fields`` names further scalar page elements (such as ``ns``) to
     read as text; they come after ``seq`` and ride along as extra columns
-    through the page operators.
+    through the page operators. ``carry`` names columns of ``texts`` passed
+    through unchanged, right after ``seq``.
     """
     schema = T.StructType(
         [*[T.StructField(name, T.StringType()) for name in extra_fields if name not in RAW_PAGE_COLUMNS], *RAW_PAGE.fields]
@@ -133,6 +143,7 @@ def parse_pages(texts: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame
     parsed = texts.select(
         "dump",
         "seq",
+        *carry,
         "page_xml",
         "complete",
         F.inline(F.array(F.struct(F.from_xml(F.col("page_xml"), schema, XML_OPTIONS).alias("p")))),
@@ -147,7 +158,7 @@ def parse_pages(texts: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame
             cols.append(F.when(~bad, F.coalesce(F.col("p.revision"), empty_revisions)).alias(name))
         else:
             cols.append(F.when(~bad, F.col(f"p.{name}")).alias(name))
-    return parsed.select("dump", "seq", *cols)
+    return parsed.select("dump", "seq", *carry, *cols)
 
 
 def scan_fragments(fragments: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
