@@ -113,3 +113,26 @@ def test_scan_of_given_files(spark, data_dir):
     decoded = zwi.decode_files(files)
     ok_total = sum(r["records"] for r in checked.values() if r["status"] == "ok")
     assert decoded.count() == ok_total
+
+
+def test_single_pass_scan_matches_check_and_decode(spark, scratch):
+    # Made-up files: two valid ones, deliberately broken ones and a
+    # non-block file that is ignored.
+    two = zwi_codec.encode_block([RECORD, (2, "B", 12, 11, 1659312001, "t", "x", True)])
+    files = [
+        ("/s/0000001.zwi", _file(BLOCK)),
+        ("/s/0000002.zwi", _file(two, ">")),
+        ("/s/0000003.zwi", _file(BLOCK, magic=b"\x00\x00")),
+        ("/s/0000004.zwi", _file(BLOCK)[:-5]),
+        ("/s/0000005.zwi", b""),
+        ("/s/notes.txt", b"not a block file"),
+    ]
+    now = dt.datetime(2024, 1, 1)
+    table = spark.createDataFrame(
+        [(p, now, len(c), c) for p, c in files], "path string, modification_time timestamp, length bigint, content binary"
+    )
+    scan = zwi.scan_files(table, str(scratch / "scanned"))
+    assert sorted(tuple(r) for r in scan.records.collect()) == sorted(tuple(r) for r in zwi.decode_files(table).collect())
+    assert sorted(tuple(r) for r in scan.rejected.collect()) == sorted(tuple(r) for r in zwi.rejected_files(table).collect())
+    assert scan.records.count() == 3
+    assert {r["path"] for r in scan.rejected.collect()} == {"/s/0000003.zwi", "/s/0000004.zwi", "/s/0000005.zwi"}

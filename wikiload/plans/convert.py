@@ -257,9 +257,10 @@ def _zwi_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zwi_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Records of every valid block file; rejected files are reported to
     ``<out>/rejected`` with their reason."""
-    files = _zwi_files(spark, tables_dir)
-    zwi.rejected_files(files).write.parquet(f"{out_dir or run_dir(spark, 'zwi-scan')}/rejected")
-    return zwi.decode_files(files)
+    out = out_dir or run_dir(spark, "zwi-scan")
+    scan = zwi.scan_files(_zwi_files(spark, tables_dir), f"{out}/scanned")
+    scan.rejected.write.parquet(f"{out}/rejected")
+    return scan.records
 
 
 def zwi_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,9 +292,9 @@ def stale_stage_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zwi_to_stage(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Block files converted into the Parquet stage; rejected files reported."""
     out = out_dir or run_dir(spark, "zwi-to-stage")
-    files = _zwi_files(spark, tables_dir)
-    zwi.rejected_files(files).write.parquet(f"{out}/rejected")
-    stage.write_stage(zwi.decode_files(files), f"{out}/stage")
+    scan = zwi.scan_files(_zwi_files(spark, tables_dir), f"{out}/scanned")
+    scan.rejected.write.parquet(f"{out}/rejected")
+    stage.write_stage(scan.records, f"{out}/stage")
     return stage.read_stage(spark, f"{out}/stage")
 
 

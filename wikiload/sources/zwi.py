@@ -18,11 +18,13 @@ from __future__ import annotations
 import sys
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wikiload.functions import zwi_codec
 from wikiload.session import cut_lineage
@@ -106,23 +108,28 @@ _RECORD_ARROW = pa.schema(
 )
 
 
+# A decoded record, or a rejected file's path and number, with the file's status.
+_SCANNED_ARROW = pa.schema([*_RECORD_ARROW, ("status", pa.string())])
+SCANNED = T.StructType([*ZWI_RECORD.fields, T.StructField("status", T.StringType())])
+
+
 def _records_batch(rows: list[tuple]) -> pa.RecordBatch:
     cols = list(zip(*rows))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(cols[0], pa.string()),
-            pa.array(cols[1], pa.int32()),
-            pa.array(cols[2], pa.int64()),
-            pa.array(cols[3], pa.string()),
-            pa.array(cols[4], pa.int64()),
-            pa.array(cols[5], pa.int64()),
-            pa.array([s * 1_000_000 for s in cols[6]], pa.int64()).cast(pa.timestamp("us", tz="UTC")),
-            pa.array(cols[7], pa.string()),
-            pa.array(cols[8], pa.bool_()),
-            pa.array(cols[9], pa.string()),
-        ],
-        schema=_RECORD_ARROW,
-    )
+    arrays = [
+        pa.array(cols[0], pa.string()),
+        pa.array(cols[1], pa.int32()),
+        pa.array(cols[2], pa.int64()),
+        pa.array(cols[3], pa.string()),
+        pa.array(cols[4], pa.int64()),
+        pa.array(cols[5], pa.int64()),
+        pa.array([None if s is None else s * 1_000_000 for s in cols[6]], pa.int64()).cast(pa.timestamp("us", tz="UTC")),
+        pa.array(cols[7], pa.string()),
+        pa.array(cols[8], pa.bool_()),
+        pa.array(cols[9], pa.string()),
+    ]
+    if len(cols) > 10:
+        return pa.RecordBatch.from_arrays([*arrays, pa.array(cols[10], pa.string())], schema=_SCANNED_ARROW)
+    return pa.RecordBatch.from_arrays(arrays, schema=_RECORD_ARROW)
 
 
 def _decoder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,6 +165,52 @@ def rejected_files(files: DataFrame) -> DataFrame:
     return check_files(files).where(F.col("status") != "ok").select("path", "status")
 
 
+def _scanner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending: list[tuple] = []
+    for batch in batches:
+        for path, file_no, content in zip(
+            batch.column("path").to_pylist(), batch.column("file_no").to_pylist(), batch.column("content").to_pylist()
+        ):
+            d = zwi_codec.decode(content or b"")
+            if d.status != "ok":
+                pending.append((path, file_no, None, None, None, None, None, None, None, None, d.status))
+            for page_id, title, rev, parent, secs, sha1, text, flag in d.records if d.status == "ok" else ():
+                pending.append((path, file_no, page_id, title, rev, parent, secs, sha1, flag, text, "ok"))
+            if len(pending) >= _OUT_ROWS:
+                yield _records_batch(pending)
+                pending = []
+    if pending:
+        yield _records_batch(pending)
+
+
+class Scan(NamedTuple):
+    """Decoded records of the valid files, and the rejected files."""
+
+    records: DataFrame
+    rejected: DataFrame
+
+
+def scan_files(files: DataFrame, folder: str) -> Scan:
+    """Decode every ``.zwi`` file once, keeping records and rejections.
+
+    A job that needs both the records and the list of rejected files would
+    otherwise decompress every file twice. Here each file is decoded once;
+    its records (or, for a file failing the framing check, one row with its
+    reason) are written as Parquet to ``folder``, a fresh folder of the run,
+    and both results are read back from that copy, split on ``status``.
+    """
+    scanned = (
+        block_files(files)
+        .select("path", leading_number(file_name(F.col("path"))).alias("file_no"), "content")
+        .mapInArrow(_scanner, SCANNED)
+    )
+    scanned.write.parquet(folder)
+    back = files.sparkSession.read.schema(SCANNED).parquet(folder)
+    records = back.where(F.col("status") == "ok").drop("status")
+    rejected = back.where(F.col("status") != "ok").select("path", "status")
+    return Scan(records, rejected)
+
+
 def read_zwi(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded records of the ``.zwi`` files in ``folder``."""
     return decode_files(read_files(spark, folder, "*.zwi"))
