@@ -27,7 +27,7 @@ def _revisions(raw: Column | None = None) -> Column:
     return F.coalesce(col, F.array().cast(T.ArrayType(RAW_REVISION)))
 
 
-def _revision_count() -> Column:
+def revision_count() -> Column:
     """Number of revisions (0 when null), read through one small field so
     that a Parquet scan of raw pages can skip the revision text."""
     return F.size(F.coalesce(F.col("revision.id"), F.array().cast(T.ArrayType(T.StringType()))))
@@ -148,13 +148,13 @@ def single_revision(raw: DataFrame) -> DataFrame:
     Pages with several revisions are dropped whole; none is picked.
     """
     extra = _extra(raw, RAW_PAGE_COLUMNS)
-    return well_formed(raw).where(_revision_count() == 1).select(*extra, *_RAW_NON_CORRUPT)
+    return well_formed(raw).where(revision_count() == 1).select(*extra, *_RAW_NON_CORRUPT)
 
 
 def skipped_pages(raw: DataFrame) -> DataFrame:
     """Well-formed pages dropped for their revision count, with the reason."""
     extra = _extra(raw, RAW_PAGE_COLUMNS)
-    n = _revision_count()
+    n = revision_count()
     return (
         well_formed(raw)
         .where(n != 1)
@@ -212,6 +212,21 @@ def flatten(typed: DataFrame) -> DataFrame:
     )
 
 
+def single_clean_revision() -> Column:
+    """True for a raw page with exactly one revision whose page and
+    revision values all convert: the pages that flatten. Only the tested
+    fields are read, never the revision text."""
+    rev = F.get(F.col("revision"), 0)
+    failed = (
+        to_long(F.col("id"))[1]
+        | to_bool(F.col("is_redirect"))[1]
+        | to_long(rev["id"])[1]
+        | to_long(rev["parentid"])[1]
+        | to_timestamp_utc(rev["timestamp"])[1]
+    )
+    return (revision_count() == 1) & ~failed
+
+
 def flat_pages(raw: DataFrame) -> DataFrame:
     """Raw pages to flat pages: convert, keep single clean revisions, flatten.
 
@@ -222,15 +237,14 @@ def flat_pages(raw: DataFrame) -> DataFrame:
     """
     extra = _extra(raw, RAW_PAGE_COLUMNS)
     rev = F.get(F.col("revision"), 0)
-    page_id, id_failed = to_long(F.col("id"))
-    flag, flag_failed = to_bool(F.col("is_redirect"))
-    revision_id, revision_failed = to_long(rev["id"])
-    parent_id, parent_failed = to_long(rev["parentid"])
-    ts, ts_failed = to_timestamp_utc(rev["timestamp"])
-    clean = ~(id_failed | flag_failed | revision_failed | parent_failed | ts_failed)
+    page_id = to_long(F.col("id"))[0]
+    flag = to_bool(F.col("is_redirect"))[0]
+    revision_id = to_long(rev["id"])[0]
+    parent_id = to_long(rev["parentid"])[0]
+    ts = to_timestamp_utc(rev["timestamp"])[0]
     return (
         well_formed(raw)
-        .where((_revision_count() == 1) & clean)
+        .where(single_clean_revision())
         .select(
             *extra,
             page_id.alias("page_id"),
@@ -248,7 +262,7 @@ def flat_pages(raw: DataFrame) -> DataFrame:
 def page_count_columns(raw: DataFrame) -> list[Column]:
     """Aggregate expressions counting seen, kept, dropped and corrupt pages."""
     corrupt = F.col("_corrupt_record").isNotNull()
-    n = _revision_count()
+    n = revision_count()
     return [
         F.count_if(~corrupt).alias("seen"),
         F.count_if(~corrupt & (n == 1)).alias("kept"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiload.functions.convert import file_name, leading_number, utf8_length
+from wikiload.functions.convert import file_name, leading_number, to_long, utf8_length
 from wikiload.operators import blocks, conform, pages, stats
 from wikiload.schemas import FLAT_COLUMNS, RAW_PAGE_COLUMNS
 from wikiload.session import read_table, run_dir, write_and_read
@@ -116,19 +116,18 @@ def dump_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     texts = dump.fragment_page_texts(fragments, carry=["_closes"], keep_unpaged=True)
     raw = dump.parse_pages(texts, carry=["_closes", "has_page"])
-    typed = pages.coerce_all(raw)
     is_page = F.col("has_page")
     corrupt = is_page & F.col("_corrupt_record").isNotNull()
     well_formed = is_page & F.col("_corrupt_record").isNull()
-    n = F.size("revisions")
-    kept = well_formed & (n == 1) & (F.size("errors") == 0)
-    return typed.groupBy("dump").agg(
+    kept = well_formed & pages.single_clean_revision()
+    page_id = to_long(F.col("id"))[0]
+    return raw.groupBy("dump").agg(
         F.count_if(is_page).alias("pages"),
         F.count_if(corrupt).alias("corrupt"),
         F.count_if(kept).alias("kept"),
-        F.count_if(well_formed & (n != 1)).alias("skipped"),
-        F.min(F.when(kept, F.col("id"))).alias("min_page_id"),
-        F.max(F.when(kept, F.col("id"))).alias("max_page_id"),
+        F.count_if(well_formed & (pages.revision_count() != 1)).alias("skipped"),
+        F.min(F.when(kept, page_id)).alias("min_page_id"),
+        F.max(F.when(kept, page_id)).alias("max_page_id"),
         (~F.max("_closes")).alias("truncated"),
     )
 
