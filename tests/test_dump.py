@@ -7,7 +7,10 @@ import datetime as dt
 import random
 import re
 import string
+from xml.sax.saxutils import escape
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from wikiload.operators import pages, stats
@@ -179,3 +182,36 @@ def test_dump_file_summary(spark, scratch):
         ("cut", 2, 1, 1, 0, 8, 8, True),
         ("edge", 6, 0, 4, 2, 1, 2147483648, False),
     ]
+
+
+# Made-up page values for the round trip: any printable text, including
+# markup characters, quotes, non-Latin letters and surrounding spaces.
+_TEXT = st.text(
+    alphabet=st.characters(blacklist_categories=("Cs", "Cc"), blacklist_characters="\r") | st.sampled_from(["\n", "\t"]),
+    min_size=1,
+    max_size=40,
+)
+_PAGES = st.lists(
+    st.tuples(_TEXT, st.integers(0, 2**40), st.lists(st.tuples(st.integers(0, 2**40), _TEXT), max_size=3)),
+    min_size=1,
+    max_size=15,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(_PAGES)
+def test_rendered_pages_parse_back_exactly(spark, generated):
+    body = "".join(
+        f"<page><title>{escape(title)}</title><id>{pid}</id>"
+        + "".join(f"<revision><id>{rid}</id><text>{escape(text)}</text></revision>" for rid, text in revs)
+        + "</page>\n"
+        for title, pid, revs in generated
+    )
+    pieces = [p for p in re.split(r"(?<=</page>)", f"<mediawiki>\n{body}</mediawiki>\n") if p]
+    fragments = spark.createDataFrame([("d", i, p) for i, p in enumerate(pieces)], "dump string, seq bigint, xml string")
+    got = sorted(
+        (r["seq"], r["title"], r["id"], [(v["id"], v["text"]) for v in r["revision"]])
+        for r in dump.scan_fragments(fragments).collect()
+    )
+    want = [(i, t, str(p), [(str(rid), text) for rid, text in revs]) for i, (t, p, revs) in enumerate(generated)]
+    assert got == want
