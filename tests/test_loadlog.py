@@ -89,3 +89,31 @@ def test_format_parse_round_trip(spark, rows):
     lines = loadlog.with_lines(samples).select("line").collect()
     back = sm.import_samples(_lines(spark, [r["line"] for r in lines]))
     assert sorted(back.collect()) == sorted(samples.collect())
+
+
+def test_line_numbers_exact_across_splits(spark, scratch):
+    # Made-up log files, long enough for several input splits, with blank
+    # and malformed lines among the samples.
+    files = {}
+    for run in ("a", "b"):
+        lines = []
+        for i in range(3000):
+            if i % 97 == 5:
+                lines.append("")
+            elif i % 89 == 7:
+                lines.append("not a sample line")
+            else:
+                lines.append(f'[2022-08-01T00:00:{i % 60:02d}.000Z] {{"pages_ps": {i}, "tot_ps": 1.0, "total_pages": {i}, "cycle_pages": 1}}')
+        folder = scratch / "logs" / f"run_id={run}"
+        folder.mkdir(parents=True)
+        (folder / "log.txt").write_text("\n".join(lines) + "\n", encoding="utf-8")
+        files[run] = lines
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = loadlog.read_lines(spark, str(scratch / "logs"))
+        assert read.rdd.getNumPartitions() > 4
+        got = sorted((r["path"].split("run_id=")[1][0], r["line_no"], r["line"]) for r in read.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = sorted((run, i + 1, line) for run, lines in files.items() for i, line in enumerate(lines))
+    assert got == want

@@ -8,7 +8,7 @@ code with no Python on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,17 +70,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Log files as ``path``, ``line_no`` (1-based) and ``line``.
 
-    Each file is read whole by one task (``wholetext``) so that line numbers
-    are exact; a log file holds one run's samples, at most one line per
-    sampling interval.
+    Files are read with the splittable line reader, so a long run's log is
+    spread over many tasks. Exact line numbers come from a per-split line
+    count: each split's count is summed over the earlier splits of its file
+    (one row per split), and a line's number is that offset plus its
+    position in the split. Rows of a task keep reading order, so the
+    position is the distance from the split's first row id.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
-        F.col("_metadata.file_path").alias("path"), F.split(F.col("value"), "\n").alias("lines")
+    rows = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
     )
-    # A final newline leaves an empty last piece that is not a line.
-    pieces = files.select("path", F.posexplode("lines").alias("pos", "line"), (F.size("lines") - 1).alias("last"))
-    return pieces.where(~((F.col("pos") == F.col("last")) & (F.col("line") == ""))).select(
-        "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    splits = rows.groupBy("path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("path", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return rows.join(offsets, ["path", "_split"]).select(
+        "path", (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"), "line"
     )
 
 
