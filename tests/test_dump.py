@@ -9,6 +9,7 @@ import re
 import string
 from xml.sax.saxutils import escape
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -215,3 +216,21 @@ def test_rendered_pages_parse_back_exactly(spark, generated):
     )
     want = [(i, t, str(p), [(str(rid), text) for rid, text in revs]) for i, (t, p, revs) in enumerate(generated)]
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_namespace_summary_adds_up_to_dump_reports(spark, data_dir, scale):
+    tables = str(data_dir / scale)
+    by_ns = {}
+    for r in convert.dump_namespace_summary(spark, tables).collect():
+        total = by_ns.setdefault(r["dump"], [0, 0, 0, 0, 0])
+        for i, name in enumerate(("pages", "kept", "skipped", "chars", "bytes")):
+            total[i] += r[name]
+    files = {r["dump"]: r for r in convert.dump_file_summary(spark, tables).collect()}
+    sizes = {r["dump"]: r for r in convert.text_size_stats(spark, tables).collect()}
+    assert set(by_ns) <= set(files)
+    for name, (pages_seen, kept, skipped, chars, size) in by_ns.items():
+        summary = files[name]
+        assert pages_seen == summary["pages"] - summary["corrupt"]
+        assert (kept, skipped) == (summary["kept"], summary["skipped"])
+        assert (chars, size) == (sizes[name]["chars"], sizes[name]["bytes"])
