@@ -70,3 +70,14 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def file_system(uri: str):
+    """Arrow file system and path of a file, for tasks that write or read raw bytes."""
+    from pyarrow import fs
+
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri[len("file:") :].lstrip("/")
+    if "://" not in uri:
+        return fs.LocalFileSystem(), uri
+    return fs.FileSystem.from_uri(uri)

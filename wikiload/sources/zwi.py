@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wikiload.functions import zwi_codec
-from wikiload.session import cut_lineage
+from wikiload.session import cut_lineage, file_system
 from wikiload.functions.convert import file_name, leading_number
 from wikiload.operators.blocks import assign_blocks
 from wikiload.schemas import ZWI_RECORD
@@ -219,16 +219,6 @@ def read_zwi(spark: SparkSession, folder: str) -> DataFrame:
 # --- export -------------------------------------------------------------------
 
 
-def _filesystem(uri: str):
-    from pyarrow import fs as pafs
-
-    if uri.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + uri[len("file:") :].lstrip("/")
-    if "://" not in uri:
-        return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
-
-
 def existing_block_files(spark: SparkSession, folder: str) -> list[str]:
     """Names of ``.zwi`` files already in ``folder`` (driver-side listing)."""
     jvm = spark.sparkContext._jvm
@@ -267,7 +257,7 @@ def _file_writer(folder: str):
         )
         data = zwi_codec.encode_file(records)
         name = f"{file_no:07d}.zwi"
-        fs, base = _filesystem(folder)
+        fs, base = file_system(folder)
         final = f"{base.rstrip('/')}/{name}"
         temp = f"{base.rstrip('/')}/.{name}.{uuid.uuid4().hex}.tmp"
         with fs.open_output_stream(temp) as out:
