@@ -1,7 +1,7 @@
 """Toxicity scores from a chain of linear classifiers.
 
 Each category is predicted in turn by a logistic regression over the words
-that occur in a text; the probabilities of earlier categories are further
+of a text and their beginnings, which inflected forms share; the probabilities of earlier categories are further
 inputs of later models. During training those inputs are predicted by models
 that have not seen the row (out of fold), as they are for a new text.
 """
@@ -16,23 +16,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikiload.llm import linear
-from wikiload.llm.words import slices, word_hashes
+from wikiload.llm.words import mix, slices, word_hashes
 
 #: Labelled texts used of each combination of labels.
 SAMPLE_PER_COMBINATION = 3000
 #: A word is an input if so many texts of the sample hold it.
 LEAST_TEXTS = 5
 FOLDS = 4
+BEGINNING_BYTES = 5
 
 
-def _distinct_words(texts: pa.Array) -> list[np.ndarray]:
-    hashes, first = word_hashes(texts)
+def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and of their beginnings, and where each text's begin."""
+    words, first = word_hashes(texts)
+    beginnings, _ = word_hashes(texts, beginning=BEGINNING_BYTES)
+    return np.column_stack([words, mix(beginnings)]).ravel(), 2 * first
+
+
+def _distinct(texts: pa.Array) -> list[np.ndarray]:
+    hashes, first = features(texts)
     return [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
 
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    """Per category: weights of the words, of earlier probabilities, and the intercept."""
+    """Per category: weights of the words and beginnings, of earlier probabilities, and the intercept."""
 
     categories: list[str]
     words: np.ndarray
@@ -44,7 +52,7 @@ class ToxicityChain:
         """A row per text and a column per category; null and empty texts have no words."""
         scores = np.zeros((len(texts), len(self.categories)))
         if len(self.words):
-            hashes, first = word_hashes(texts)
+            hashes, first = features(texts)
             at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
             known = np.flatnonzero(self.words[at] == hashes)
             owner = np.searchsorted(first, known, side="right") - 1
@@ -88,7 +96,7 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], sample_per_co
 
     @F.arrow_udf("array<bigint>")
     def words(texts: pa.Array) -> pa.Array:
-        rows = [w.view(np.int64) for part in slices(texts) for w in _distinct_words(part)]
+        rows = [w.view(np.int64) for part in slices(texts) for w in _distinct(part)]
         return pa.array(rows, pa.list_(pa.int64()))
 
     chosen = labels.sampleBy("combination", shares, seed)  # bounded, so small enough to send to every executor

@@ -77,11 +77,12 @@ def slices(texts: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
         start = stop
 
 
-def word_hashes(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, beginning: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the index of each text's first word.
 
     A word is a longest run of ``word_bytes``; A-Z count as a-z. The second
-    array has one entry more than there are texts.
+    array has one entry more than there are texts. With ``beginning``, only so
+    many bytes of each word count.
     """
     data, offsets = text_bytes(texts)
     values, powers, inverses = _tables()
@@ -99,9 +100,15 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC) -> tuple
         starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum(np.where(inside, values[part], np.uint64(0)) * powers[: len(part)], out=sums[1:])
-        found = (sums[ends] - sums[starts]) * inverses[starts]
+        continued = bool(open_length and len(starts) and starts[0] == 0 and not cut[0])
+        until = ends
+        if beginning is not None:
+            until = np.minimum(ends, starts + beginning)
+            if continued:
+                until[0] = min(ends[0], max(0, beginning - open_length))
+        found = (sums[until] - sums[starts]) * inverses[starts]
         begin = starts + a
-        if open_length and len(starts) and starts[0] == 0 and not cut[0]:
+        if continued:
             found[0] = (open_hash + int(found[0]) * pow(_BASE, open_length, _WRAP)) % _WRAP
             hashes[-1], begin[0] = hashes[-1][:-1], begins[-1][-1]
             begins[-1] = begins[-1][:-1]
