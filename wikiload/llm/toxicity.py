@@ -70,9 +70,10 @@ def _chance(odds: np.ndarray) -> np.ndarray:
 
 def _with_columns(rows: linear.Sparse, extra: np.ndarray, features: int) -> linear.Sparse:
     """``rows`` with dense columns added from column number ``features`` on."""
-    if not extra.shape[1]:
-        return rows
-    return linear.stack([([*rows.columns[a:b], *range(features, features + extra.shape[1])], [*rows.values[a:b], *x]) for a, b, x in zip(rows.starts[:-1], rows.starts[1:], extra, strict=True)])
+    width = extra.shape[1]
+    ends = np.repeat(rows.starts[1:], width)
+    columns = np.insert(rows.columns, ends, np.tile(np.arange(features, features + width), len(extra)))
+    return linear.Sparse(rows.starts + width * np.arange(len(rows.starts)), columns, np.insert(rows.values, ends, extra.ravel()))
 
 
 def fit(docs: DataFrame, labels: DataFrame, categories: list[str], sample_per_combination: int = SAMPLE_PER_COMBINATION, seed: int = 5) -> ToxicityChain:
@@ -100,14 +101,18 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], sample_per_co
         return pa.array(rows, pa.list_(pa.int64()))
 
     chosen = labels.sampleBy("combination", shares, seed)  # bounded, so small enough to send to every executor
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("combination", words("text").alias("words")).collect()
-    if not sample:
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("combination", words("text").alias("words")).toArrow()
+    if not len(sample):
         return nothing
-    truth = np.array([[int(c) for c in r["combination"]] for r in sample])
-    found = [np.array(r["words"], np.int64).view(np.uint64) for r in sample]
-    vocabulary, texts = np.unique(np.concatenate(found), return_counts=True)
+    truth = np.array([[int(c) for c in combination] for combination in sample["combination"].to_pylist()])
+    lists = sample["words"].combine_chunks()
+    hashes = lists.flatten().to_numpy().view(np.uint64)
+    vocabulary, texts = np.unique(hashes, return_counts=True)
     vocabulary = vocabulary[texts >= LEAST_TEXTS]
-    rows = linear.stack([((at := np.flatnonzero(np.isin(vocabulary, w, assume_unique=True))), np.ones(len(at))) for w in found])
+    at = np.minimum(np.searchsorted(vocabulary, hashes), max(0, len(vocabulary) - 1))
+    known = vocabulary[at] == hashes if len(vocabulary) else np.zeros(len(hashes), bool)
+    starts = np.concatenate([[0], np.cumsum(known)])[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])]
+    rows = linear.Sparse(starts, at[known], np.ones(known.sum()))
 
     fold = np.random.default_rng(seed).integers(0, FOLDS, len(sample))
     width, count = len(vocabulary), len(categories)
