@@ -141,7 +141,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
     needed = pairs.select(F.explode(F.array("a", "b")).alias("form")).distinct()
     chosen = forms.join(needed, "form", "left_semi").groupBy("form").agg(F.min("digest").alias("digest"))
     chosen = write_and_read(chosen, f"{folder}/chosen")
-    texts = text.join(chosen.select("digest").distinct(), "digest", "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
+    wanted = chosen.select("digest").distinct().hint("merge")  # it grows with the corpus, so it is never broadcast
+    texts = text.join(wanted, "digest", "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
     sets = write_and_read(texts.join(chosen, "digest").select("form", _shingle_udf(words)("text").alias("set")), f"{folder}/sets")
 
     both = F.size(F.array_intersect("set_a", "set_b"))
