@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign and decimal digits; leading zeros allowed ('010' is 10).
-_DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+_DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 
 # ISO-8601 date-time: date, 'T', time with optional fraction, optional zone.
-_ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Accepted boolean words, compared case-insensitively and untrimmed.
 TRUE_WORDS = ("true", "yes")

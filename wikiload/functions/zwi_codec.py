@@ -107,6 +107,8 @@ def decode(content: bytes) -> Decoded:
             tag = block[pos]
             pos += 1
             if tag == BLOCK_END:
+                if pos < len(block):
+                    raise _Short  # data after the end would be lost
                 ended = True
                 break
             if tag != RECORD:

@@ -144,7 +144,8 @@ def import_load_logs(spark: SparkSession, tables_dir: str, out_dir: str | None =
     parsed = loadlog.parse_lines(read_table(spark, tables_dir, "load_logs"))
     sm.bad_lines(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
     sm.good_samples(parsed).write.mode("errorifexists").partitionBy("run_id").parquet(f"{out}/samples")
-    samples = spark.read.parquet(f"{out}/samples")
+    written = sm.good_samples(parsed).schema  # declared, so that a run id such as 007 stays text
+    samples = spark.read.schema(written).parquet(f"{out}/samples")
     return samples.select("run_id", "ts", *loadlog.METRICS)
 
 

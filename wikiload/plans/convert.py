@@ -9,6 +9,8 @@ pages in the shared folder, and derive every output from that copy.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ def page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def block_assignment(spark: SparkSession, tables_dir: str, size: int = 5000) -> DataFrame:
     """Row numbers in page_id order and the block file each row goes to."""
-    numbered = blocks.assign_blocks(pages.flat_pages(_raw(spark, tables_dir)), size)
+    numbered = blocks.assign_blocks(pages.flat_pages(_raw(spark, tables_dir)).select("page_id", "revision_id"), size)
     return numbered.select("page_id", "revision_id", "n", "file_no")
 
 
@@ -135,20 +137,23 @@ def dump_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def convert_dump_to_stage(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole convert job: dumps to the Parquet stage.
 
-    Writes, under ``out_dir`` (a fresh folder by default): ``corrupt``
+    Writes the ``stage`` under ``out_dir`` (a fresh folder by default), at
+    most 5000 rows per file; a second run replaces it. Each run's reports go
+    to a ``run-`` folder of their own beside it: ``corrupt``
     (malformed and cut-off pages with their dump), ``conversion_errors``
     (field and value of every bad value), ``skipped`` (pages without exactly
-    one revision), ``counts`` (pages seen, kept, skipped, corrupt) and the
-    ``stage`` itself, at most 5000 rows per file. Returns the staged rows.
+    one revision) and ``counts`` (pages seen, kept, skipped, corrupt).
+    Returns the staged rows.
     The dumps are parsed once into ``parsed``; every output reads that copy
     and only the columns it needs.
     """
     out = out_dir or run_dir(spark, "convert-dump-to-stage")
-    raw = write_and_read(_dump_pages(spark, tables_dir), f"{out}/parsed")
-    raw.where(F.col("_corrupt_record").isNotNull()).select("dump", "seq", F.col("_corrupt_record").alias("raw")).write.parquet(f"{out}/corrupt")
-    pages.coercion_errors(raw).write.parquet(f"{out}/conversion_errors")
-    pages.skipped_pages(raw).write.parquet(f"{out}/skipped")
-    pages.page_counts(raw).write.parquet(f"{out}/counts")
+    reports = f"{out}/run-{uuid.uuid4().hex[:12]}"
+    raw = write_and_read(_dump_pages(spark, tables_dir), f"{reports}/parsed")
+    raw.where(F.col("_corrupt_record").isNotNull()).select("dump", "seq", F.col("_corrupt_record").alias("raw")).write.parquet(f"{reports}/corrupt")
+    pages.coercion_errors(raw).write.parquet(f"{reports}/conversion_errors")
+    pages.skipped_pages(raw).write.parquet(f"{reports}/skipped")
+    pages.page_counts(raw).write.parquet(f"{reports}/counts")
     stage.write_stage(pages.flat_pages(raw), f"{out}/stage")
     return stage.read_stage(spark, f"{out}/stage")
 
@@ -291,8 +296,9 @@ def stale_stage_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zwi_to_stage(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Block files converted into the Parquet stage; rejected files reported."""
     out = out_dir or run_dir(spark, "zwi-to-stage")
-    scan = zwi.scan_files(_zwi_files(spark, tables_dir), f"{out}/scanned")
-    scan.rejected.write.parquet(f"{out}/rejected")
+    reports = f"{out}/run-{uuid.uuid4().hex[:12]}"
+    scan = zwi.scan_files(_zwi_files(spark, tables_dir), f"{reports}/scanned")
+    scan.rejected.write.parquet(f"{reports}/rejected")
     stage.write_stage(scan.records, f"{out}/stage")
     return stage.read_stage(spark, f"{out}/stage")
 

@@ -67,7 +67,8 @@ def rate_anomalies(rates: DataFrame, runs: DataFrame, threshold: float = 5.0, ac
     ``rates`` has run_id, ts and pages_ps. Per configuration the median and
     the median absolute deviation (MAD) are learned; ``score`` is the
     distance from the median in MADs, and ``anomalous`` is true above
-    ``threshold``.
+    ``threshold``. Where over half the rates are equal the MAD is 0 and the
+    mean deviation takes its place.
     """
     cfg = runs.select("run_id", F.coalesce(F.lower(F.trim(F.col("db_config"))), F.lit("unknown")).alias("db_config"))
     tagged = rates.where(F.col("pages_ps").isNotNull()).join(cfg, "run_id", "left").withColumn(
@@ -75,11 +76,12 @@ def rate_anomalies(rates: DataFrame, runs: DataFrame, threshold: float = 5.0, ac
     )
     medians = tagged.groupBy("db_config").agg(F.percentile_approx("pages_ps", 0.5, accuracy).alias("median_ps"))
     with_median = tagged.join(medians, "db_config")
+    deviation = F.abs(F.col("pages_ps") - F.col("median_ps"))
     mads = with_median.groupBy("db_config").agg(
-        F.percentile_approx(F.abs(F.col("pages_ps") - F.col("median_ps")), 0.5, accuracy).alias("mad_ps")
+        F.percentile_approx(deviation, 0.5, accuracy).alias("mad_ps"), F.avg(deviation).alias("mean_deviation")
     )
     scored = with_median.join(mads, "db_config")
-    score = F.abs(F.col("pages_ps") - F.col("median_ps")) / F.greatest(F.col("mad_ps"), F.lit(1e-9))
+    score = F.abs(F.col("pages_ps") - F.col("median_ps")) / F.greatest(F.when(F.col("mad_ps") > 0, F.col("mad_ps")).otherwise(F.col("mean_deviation")), F.lit(1e-9))
     return scored.select(
         "run_id", "ts", "db_config", "pages_ps", "median_ps", "mad_ps", score.alias("score"), (score > threshold).alias("anomalous")
     )
@@ -98,17 +100,18 @@ def warmup_end(series: DataFrame, window_points: int = 5, share: float = 0.9) ->
     run's steady rate (the median rate of the run's second half).
 
     ``series`` has run_id, ts and rate, one row per run and minute (see
-    :func:`minute_rates`), so a per-run window stays small.
+    :func:`minute_rates`), so a per-run window stays small. A run that never
+    gets there, or has one minute only, has a null end.
     """
     w = Window.partitionBy("run_id").orderBy("ts")
     trailing = F.avg("rate").over(w.rowsBetween(-(window_points - 1), 0))
     ranked = series.withColumn("_trail", trailing).withColumn("_pos", F.percent_rank().over(w))
     steady = ranked.where(F.col("_pos") >= 0.5).groupBy("run_id").agg(F.percentile_approx("rate", 0.5).alias("steady_rate"))
     start = series.groupBy("run_id").agg(F.min("ts").alias("first_ts"))
-    joined = ranked.join(steady, "run_id").join(start, "run_id")
+    joined = ranked.join(steady, "run_id")
     reached = joined.where(F.col("_trail") >= F.col("steady_rate") * F.lit(share))
-    first = reached.groupBy("run_id").agg(F.min("ts").alias("warmup_end_ts"), F.first("steady_rate").alias("steady_rate"), F.first("first_ts").alias("first_ts"))
-    return first.select(
+    first = reached.groupBy("run_id").agg(F.min("ts").alias("warmup_end_ts"))
+    return start.join(steady, "run_id", "left").join(first, "run_id", "left").select(
         "run_id",
         "warmup_end_ts",
         ((F.unix_micros("warmup_end_ts") - F.unix_micros("first_ts")) / F.lit(1_000_000.0)).alias("warmup_s"),

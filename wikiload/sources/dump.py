@@ -82,6 +82,15 @@ def fragment_page_texts(fragments: DataFrame, carry: Sequence[str] = (), keep_un
     return fragments.where(has_page).select(*cols)
 
 
+def is_header(piece: Column) -> Column:
+    """Whether text split at ``<page>`` is what stands before the first page.
+
+    It begins with the XML declaration or the root element, which no page
+    does; the text of a page may hold either.
+    """
+    return piece.rlike(r"^[\s\x{FEFF}]*<(\?xml|mediawiki)")
+
+
 def read_dump_texts(spark: SparkSession, path: str, **text_options: str) -> DataFrame:
     """Page texts of the dump files at ``path`` (a file, folder or glob).
 
@@ -101,7 +110,7 @@ def read_dump_texts(spark: SparkSession, path: str, **text_options: str) -> Data
             F.col("_metadata.file_block_start").alias("block_start"),
         )
     )
-    pieces = raw.where(~F.col("value").contains("<mediawiki"))
+    pieces = raw.where(~is_header(F.col("value")))
     body = F.concat(F.lit(PAGE_OPEN), F.col("value"))
     complete = F.col("value").contains(PAGE_CLOSE)
     return pieces.select(

@@ -24,17 +24,24 @@ PAYLOAD = T.StructType(
         T.StructField("queue_length", T.LongType()),
     ]
 )
+# Any JSON number fits, so 12.0 counts as a number of pages too.
+_NUMBERS = T.StructType([T.StructField(f.name, f.dataType if f.dataType == T.DoubleType() else T.DecimalType(38, 6)) for f in PAYLOAD.fields])
 REQUIRED = ("pages_ps", "tot_ps", "total_pages", "cycle_pages")
 METRICS = [f.name for f in PAYLOAD.fields]
 
 _LINE = r"^\[(.+)\] (.+)$"
-_ZONED_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+_ZONED_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def run_id_of(path: Column) -> Column:
     """The value after ``run_id=`` in a path's folder, else null."""
     rid = F.regexp_extract(path, r"run_id=([^/]+)/", 1)
-    return F.when(rid != "", rid)
+    return F.when(rid != "", _unescaped(rid))
+
+
+def _unescaped(text: Column) -> Column:
+    """``%XX`` escapes resolved; text that has none or a broken one stays."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -50,7 +57,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     stamp = F.regexp_extract(line, _LINE, 1)
     body = F.regexp_extract(line, _LINE, 2)
     ts = F.when(stamp.rlike(_ZONED_ISO), stamp.try_cast("timestamp"))
-    payload = F.when(F.trim(body).startswith("{"), F.from_json(body, PAYLOAD, {"mode": "PERMISSIVE"}))
+    # As the only element of an array, an object with text after it doesn't parse.
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(_NUMBERS), {"allowNonNumericNumbers": "false"})
+    number = lambda f: F.get(listed, F.lit(0))[f.name].cast(f.dataType).alias(f.name)
+    payload = F.when(F.trim(body).startswith("{") & (F.size(listed) == 1), F.struct(*map(number, PAYLOAD.fields)))
     parsed = lines.select("path", run_id_of(F.col("path")).alias("run_id"), "line_no", "line", ts.alias("_ts"), payload.alias("_p"))
     ok = F.col("_ts").isNotNull() & F.col("_p").isNotNull()
     for name in REQUIRED:
@@ -78,7 +88,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     position is the distance from the split's first row id.
     """
     rows = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("path"),
+        _unescaped(F.col("_metadata.file_path")).alias("path"),  # a URI
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
