@@ -13,7 +13,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("dump_pages", "raw_pages", "zwi_files", "wiki_target", "load_runs", "load_events", "load_logs")
+TABLES = ("dump_pages", "raw_pages", "zwi_files", "wiki_target", "load_runs", "load_events", "load_logs", "bench_runs")
 _EPOCH = dt.datetime(1970, 1, 1)
 
 

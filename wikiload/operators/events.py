@@ -97,6 +97,40 @@ def compare_configurations(events: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def configuration_speedup(runs: DataFrame, baseline: str = "pg16-default") -> DataFrame:
+    """How much faster each configuration loads than ``baseline`` with as many
+    workers, and Welch's t statistic of that difference.
+
+    ``runs`` has ``started_at``, ``finished_at``, ``db_config``, ``workers`` and
+    ``pages``; unfinished runs and those without pages or a positive duration
+    don't count. ``speedup`` is null without a baseline rate, ``t`` also for the
+    baseline itself, with fewer than two runs on a side or without any spread.
+    """
+    seconds = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1_000_000.0)
+    groups = (
+        runs.where(F.col("pages").isNotNull() & (seconds > 0))
+        .select(
+            F.lower(F.trim("db_config")).alias("db_config"),
+            F.coalesce("workers", F.lit(DEFAULT_WORKERS)).cast("int").alias("workers"),
+            (F.col("pages") / seconds).alias("rate"),
+        )
+        .groupBy("db_config", "workers")
+        .agg(F.count("rate").alias("runs"), F.avg("rate").alias("mean_rate"), (F.var_samp("rate") / F.count("rate")).alias("error"))
+    )
+    # One row per configuration and worker count, so the window is small.
+    is_baseline = F.col("db_config").eqNullSafe(baseline.strip(" ").lower())
+    base = F.max(F.when(is_baseline, F.struct("mean_rate", "error"))).over(Window.partitionBy("workers"))
+    error = F.col("error") + F.col("base.error")
+    return groups.withColumn("base", base).select(
+        "db_config",
+        "workers",
+        "runs",
+        "mean_rate",
+        F.when(F.col("base.mean_rate") != 0, F.col("mean_rate") / F.col("base.mean_rate")).alias("speedup"),
+        F.when(~is_baseline & (error > 0), (F.col("mean_rate") - F.col("base.mean_rate")) / F.sqrt(error)).alias("t"),
+    )
+
+
 def worker_scaling(events: DataFrame, runs: DataFrame) -> DataFrame:
     """Per worker count (null read as 2): runs, mean rate, rate per worker."""
     return (

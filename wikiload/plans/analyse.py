@@ -56,6 +56,11 @@ def compare_configurations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.compare_configurations(_events(spark, tables_dir), _runs(spark, tables_dir))
 
 
+def configuration_speedup(spark: SparkSession, tables_dir: str, baseline: str = "pg16-default") -> DataFrame:
+    """Speed-up of each database configuration over the baseline, and whether it exceeds the noise between runs."""
+    return ev.configuration_speedup(read_table(spark, tables_dir, "bench_runs"), baseline)
+
+
 def worker_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall rate against the number of workers."""
     return ev.worker_scaling(_events(spark, tables_dir), _runs(spark, tables_dir))

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiload.functions.convert import file_name, leading_number, to_long, utf8_length
-from wikiload.operators import blocks, conform, pages, stats
+from wikiload.operators import blocks, conform, history, pages, stats
 from wikiload.schemas import FLAT_COLUMNS, RAW_PAGE_COLUMNS
-from wikiload.session import read_table, run_dir, write_and_read
+from wikiload.session import cut_lineage, read_table, run_dir, write_and_read
 from wikiload.sources import dump, stage, zwi
 
 # --- raw pages ---------------------------------------------------------------
@@ -93,6 +93,14 @@ def _dump_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dump.scan_fragments(read_table(spark, tables_dir, "dump_pages"))
 
 
+def _report_pages(raw: DataFrame, folder: str) -> None:
+    """Write what a conversion leaves out: corrupt pages, values that do not
+    convert, and pages without exactly one revision."""
+    raw.where(F.col("_corrupt_record").isNotNull()).select("dump", "seq", F.col("_corrupt_record").alias("raw")).write.parquet(f"{folder}/corrupt")
+    pages.coercion_errors(raw).write.parquet(f"{folder}/conversion_errors")
+    pages.skipped_pages(raw).write.parquet(f"{folder}/skipped")
+
+
 def dump_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dump text parsed into pages with nested revisions, scalars as text."""
     return _dump_pages(spark, tables_dir).select(*RAW_PAGE_COLUMNS)
@@ -150,9 +158,7 @@ def convert_dump_to_stage(spark: SparkSession, tables_dir: str, out_dir: str | N
     out = out_dir or run_dir(spark, "convert-dump-to-stage")
     reports = f"{out}/run-{uuid.uuid4().hex[:12]}"
     raw = write_and_read(_dump_pages(spark, tables_dir), f"{reports}/parsed")
-    raw.where(F.col("_corrupt_record").isNotNull()).select("dump", "seq", F.col("_corrupt_record").alias("raw")).write.parquet(f"{reports}/corrupt")
-    pages.coercion_errors(raw).write.parquet(f"{reports}/conversion_errors")
-    pages.skipped_pages(raw).write.parquet(f"{reports}/skipped")
+    _report_pages(raw, reports)
     pages.page_counts(raw).write.parquet(f"{reports}/counts")
     stage.write_stage(pages.flat_pages(raw), f"{out}/stage")
     return stage.read_stage(spark, f"{out}/stage")
@@ -234,15 +240,59 @@ def convert_dump_to_zwi(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """
     out = out_dir or run_dir(spark, "convert-dump-to-zwi")
     raw = write_and_read(_dump_pages(spark, tables_dir), f"{out}/parsed")
-    raw.where(F.col("_corrupt_record").isNotNull()).select("dump", "seq", F.col("_corrupt_record").alias("raw")).write.parquet(f"{out}/corrupt")
-    pages.coercion_errors(raw).write.parquet(f"{out}/conversion_errors")
-    pages.skipped_pages(raw).write.parquet(f"{out}/skipped")
+    _report_pages(raw, out)
     flat = pages.flat_pages(raw)
     zwi.unencodable(flat).write.parquet(f"{out}/refused")
     manifest = zwi.write_zwi(flat.select(*FLAT_COLUMNS), f"{out}/zwi")
     return manifest.select("file_no", "file_name", "pages")
 
 
+def convert_dump_file(spark: SparkSession, dump_file: str, out_dir: str, pages_per_file: int = zwi.PAGES_PER_FILE) -> DataFrame:
+    """One dump file (usually ``.xml.bz2``) to numbered ``.zwi`` block files.
+
+    Pages are numbered from 1 in the order of the dump. ``out_dir`` may hold an
+    earlier conversion, even of a longer dump: readers then see only the new
+    files (``zwi.read_zwi``). Each run's reports go to its own ``run-`` folder:
+    ``corrupt``, ``conversion_errors``, ``skipped`` and ``refused`` (pages that
+    cannot be encoded). Returns the pages read back from the files, with
+    ``dump``, ``file_no`` and their number ``n``.
+    """
+    reports = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    raw = write_and_read(dump.read_dump(spark, dump_file), f"{reports}/parsed")
+    _report_pages(raw, reports)
+    flat = pages.flat_pages(raw)
+    zwi.unencodable(flat).write.parquet(f"{reports}/refused")
+    zwi.write_zwi(flat, out_dir, pages_per_file, replace=True, order=("seq",))
+    n = (F.col("file_no").cast("long") - 1) * pages_per_file + F.col("place")
+    name = F.lit(dump_file.rstrip("/").rsplit("/", 1)[-1])
+    return zwi.scanned(zwi.current_files(spark, out_dir)).select(name.alias("dump"), "file_no", n.alias("n"), *FLAT_COLUMNS)
+
+
+def _series(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parsed pages and the snapshots of successive dumps, both kept in ``out``
+    with the reports; the snapshots name the dumps that are not used."""
+    fragments = read_table(spark, tables_dir, "dump_series")
+    snapshots = write_and_read(history.dump_snapshots(fragments), f"{out}/snapshots")
+    raw = write_and_read(dump.scan_fragments(fragments), f"{out}/parsed")
+    _report_pages(raw, out)
+    return raw, snapshots
+
+
+def page_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dated history of every page over successive dumps of its wiki."""
+    out = out_dir or run_dir(spark, "page-history")
+    raw, snapshots = _series(spark, tables_dir, out)
+    return write_and_read(history.page_history(pages.flat_pages(raw), snapshots), f"{out}/history")
+
+
+def resolve_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article each redirect of a wiki's newest dumps finally leads to."""
+    raw, snapshots = _series(spark, tables_dir, run_dir(spark, "resolve-redirects"))
+    tagged = raw.withColumns({"is_tagged": F.col("redirect").isNotNull(), "leads_to": F.col("redirect._title")})
+    newest = history.newest_pages(pages.flat_pages(tagged), snapshots)
+    return history.resolve_redirects(cut_lineage(newest))
+
+
 def stage_to_zwi(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the Parquet stage made from the dumps as ``.zwi`` files."""
     out = out_dir or run_dir(spark, "stage-to-zwi")

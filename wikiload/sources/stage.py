@@ -40,13 +40,18 @@ def versions(spark: SparkSession, folder: str) -> list[str]:
     return sorted(found)
 
 
+def new_version(folder: str) -> str:
+    """Path for the next version in ``folder``; later ones sort after it."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{folder.rstrip('/')}/{_VERSION}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def write_stage(df: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> str:
     """Write flat pages as a new version of the stage; return its path.
 
     No file holds more than ``rows_per_file`` rows.
     """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    target = f"{folder.rstrip('/')}/{_VERSION}{stamp}-{uuid.uuid4().hex[:8]}"
+    target = new_version(folder)
     df.select(*FLAT_COLUMNS).write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(target)
     return target
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,6 +31,7 @@ from wikiload.session import cut_lineage, file_system
 from wikiload.functions.convert import file_name, leading_number
 from wikiload.operators.blocks import assign_blocks
 from wikiload.schemas import ZWI_RECORD
+from wikiload.sources import stage
 
 # The Arrow functions below run in Python workers; pickling this package by
 # value lets them run on executors that do not have it installed.
@@ -38,6 +39,7 @@ cloudpickle.register_pickle_by_value(sys.modules["wikiload"])
 
 PAGES_PER_FILE = 5000
 _OUT_ROWS = 4096
+_OUT_CHARS = 1 << 26
 
 INTEGRITY_SCHEMA = "path string, status string, records bigint, big_endian_header boolean, trailing_bytes bigint, no_end_tag boolean"
 MANIFEST_SCHEMA = "file_no int, file_name string, pages bigint, bytes bigint"
@@ -108,46 +110,50 @@ _RECORD_ARROW = pa.schema(
 )
 
 
-# A decoded record, or a rejected file's path and number, with the file's status.
-_SCANNED_ARROW = pa.schema([*_RECORD_ARROW, ("status", pa.string())])
-SCANNED = T.StructType([*ZWI_RECORD.fields, T.StructField("status", T.StringType())])
-
-
-def _records_batch(rows: list[tuple]) -> pa.RecordBatch:
-    cols = list(zip(*rows))
-    arrays = [
-        pa.array(cols[0], pa.string()),
-        pa.array(cols[1], pa.int32()),
-        pa.array(cols[2], pa.int64()),
-        pa.array(cols[3], pa.string()),
-        pa.array(cols[4], pa.int64()),
-        pa.array(cols[5], pa.int64()),
-        pa.array([None if s is None else s * 1_000_000 for s in cols[6]], pa.int64()).cast(pa.timestamp("us", tz="UTC")),
-        pa.array(cols[7], pa.string()),
-        pa.array(cols[8], pa.bool_()),
-        pa.array(cols[9], pa.string()),
-    ]
-    if len(cols) > 10:
-        return pa.RecordBatch.from_arrays([*arrays, pa.array(cols[10], pa.string())], schema=_SCANNED_ARROW)
-    return pa.RecordBatch.from_arrays(arrays, schema=_RECORD_ARROW)
+# A decoded record with its 1-based place in the file, or a rejected file's
+# path and number, with the file's status.
+_SCANNED_ARROW = pa.schema([*_RECORD_ARROW, ("status", pa.string()), ("place", pa.int32())])
+SCANNED = T.StructType([*ZWI_RECORD.fields, T.StructField("status", T.StringType()), T.StructField("place", T.IntegerType())])
 
 
-def _decoder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending: list[tuple] = []
+def _scanned_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for path, file_no, content in zip(
             batch.column("path").to_pylist(), batch.column("file_no").to_pylist(), batch.column("content").to_pylist()
         ):
             d = zwi_codec.decode(content or b"")
             if d.status != "ok":
+                yield (path, file_no, *[None] * 8, d.status, None)
                 continue
-            for page_id, title, rev, parent, secs, sha1, text, flag in d.records:
-                pending.append((path, file_no, page_id, title, rev, parent, secs, sha1, flag, text))
-                if len(pending) >= _OUT_ROWS:
-                    yield _records_batch(pending)
-                    pending = []
+            for place, (page_id, title, rev, parent, secs, sha1, text, flag) in enumerate(d.records, 1):
+                micros = None if secs is None else secs * 1_000_000
+                yield path, file_no, page_id, title, rev, parent, micros, sha1, flag, text, "ok", place
+
+
+def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of bounded size, by rows and by article text."""
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*pending), schema)], schema=schema)
+
+    pending: list[tuple] = []
+    chars = 0
+    for row in rows:
+        pending.append(row)
+        chars += len(row[9] or "")
+        if len(pending) >= _OUT_ROWS or chars >= _OUT_CHARS:
+            yield batch()
+            pending, chars = [], 0
     if pending:
-        yield _records_batch(pending)
+        yield batch()
+
+
+def _decoder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _batched((row for row in _scanned_rows(batches) if row[10] == "ok"), _RECORD_ARROW)
+
+
+def _scanner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _batched(_scanned_rows(batches), _SCANNED_ARROW)
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -165,22 +171,14 @@ def rejected_files(files: DataFrame) -> DataFrame:
     return check_files(files).where(F.col("status") != "ok").select("path", "status")
 
 
-def _scanner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending: list[tuple] = []
-    for batch in batches:
-        for path, file_no, content in zip(
-            batch.column("path").to_pylist(), batch.column("file_no").to_pylist(), batch.column("content").to_pylist()
-        ):
-            d = zwi_codec.decode(content or b"")
-            if d.status != "ok":
-                pending.append((path, file_no, None, None, None, None, None, None, None, None, d.status))
-            for page_id, title, rev, parent, secs, sha1, text, flag in d.records if d.status == "ok" else ():
-                pending.append((path, file_no, page_id, title, rev, parent, secs, sha1, flag, text, "ok"))
-            if len(pending) >= _OUT_ROWS:
-                yield _records_batch(pending)
-                pending = []
-    if pending:
-        yield _records_batch(pending)
+def scanned(files: DataFrame) -> DataFrame:
+    """Every record of the valid ``.zwi`` files with its ``place`` in the file,
+    and one row with its reason per rejected file (see :data:`SCANNED`)."""
+    return (
+        block_files(files)
+        .select("path", leading_number(file_name(F.col("path"))).alias("file_no"), "content")
+        .mapInArrow(_scanner, SCANNED)
+    )
 
 
 class Scan(NamedTuple):
@@ -199,21 +197,23 @@ def scan_files(files: DataFrame, folder: str) -> Scan:
     reason) are written as Parquet to ``folder``, a fresh folder of the run,
     and both results are read back from that copy, split on ``status``.
     """
-    scanned = (
-        block_files(files)
-        .select("path", leading_number(file_name(F.col("path"))).alias("file_no"), "content")
-        .mapInArrow(_scanner, SCANNED)
-    )
-    scanned.write.parquet(folder)
+    scanned(files).write.parquet(folder)
     back = files.sparkSession.read.schema(SCANNED).parquet(folder)
-    records = back.where(F.col("status") == "ok").drop("status")
+    records = back.where(F.col("status") == "ok").drop("status", "place")
     rejected = back.where(F.col("status") != "ok").select("path", "status")
     return Scan(records, rejected)
 
 
+def current_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.zwi`` files of ``folder``, or of its newest version if it was
+    written with ``replace`` (see :func:`write_zwi`)."""
+    versions = stage.versions(spark, folder)
+    return read_files(spark, f"{folder.rstrip('/')}/{versions[-1]}" if versions else folder, "*.zwi")
+
+
 def read_zwi(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded records of the ``.zwi`` files in ``folder``."""
-    return decode_files(read_files(spark, folder, "*.zwi"))
+    """Decoded records of the current ``.zwi`` files in ``folder``."""
+    return decode_files(current_files(spark, folder))
 
 
 # --- export -------------------------------------------------------------------
@@ -280,23 +280,29 @@ def write_zwi(
     folder: str,
     pages_per_file: int = PAGES_PER_FILE,
     replace: bool = False,
+    order: Sequence[str] = ("page_id", "revision_id"),
 ) -> DataFrame:
     """Write flat pages as numbered ``.zwi`` files in ``folder``.
 
-    Rows are ordered by page_id then revision_id and numbered from 1; row
-    ``n`` goes to file ``(n - 1) div pages_per_file + 1``. Rows that cannot
-    be encoded are left out (see :func:`unencodable`). A folder that holds
-    ``.zwi`` files is refused unless ``replace`` is set, in which case files
-    of the same names are overwritten. Returns the materialised manifest,
-    one row per file written; zero rows write nothing.
+    Rows are numbered from 1 in the ``order`` of these columns; row ``n`` goes
+    to file ``(n - 1) div pages_per_file + 1``. Rows that cannot be encoded are
+    left out (see :func:`unencodable`). A folder that holds ``.zwi`` files is
+    refused. With ``replace`` the files go to a new version folder inside
+    ``folder`` instead, which :func:`read_zwi` takes from then on: nothing is
+    deleted, no file of an earlier, longer run is read again, and readers keep
+    the old files until the new ones are complete. Returns the materialised
+    manifest, one row per file written; zero rows write nothing.
     """
-    if not replace and existing_block_files(rows.sparkSession, folder):
-        raise FileExistsError(f"{folder} already holds .zwi files; pass replace=True to overwrite them")
     spark = rows.sparkSession
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(folder)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
-    numbered = assign_blocks(encodable(rows), pages_per_file)
+    if not replace and (existing_block_files(spark, folder) or stage.versions(spark, folder)):
+        raise FileExistsError(f"{folder} already holds .zwi files; pass replace=True to replace them")
+    out = stage.new_version(folder) if replace else folder
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(path)
+    numbered = assign_blocks(encodable(rows), pages_per_file, order=order)
     cols = ["n", "file_no", "page_id", "title", "revision_id", "parent_id", "ts", "sha1", "revision_text", "is_redirect"]
-    manifest = numbered.select(*cols).groupBy("file_no").applyInArrow(_file_writer(folder), MANIFEST_SCHEMA)
-    return cut_lineage(manifest)
+    manifest = cut_lineage(numbered.select(*cols).groupBy("file_no").applyInArrow(_file_writer(out), MANIFEST_SCHEMA))
+    if replace:
+        store.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")).close()
+    return manifest
