@@ -89,3 +89,20 @@ def test_dedupe_stream_equals_batch(spark, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(str(scratch / "dedup")).collect())
     want = sorted(tuple(r) for r in ev.dedupe_events(df).collect())
     assert got == want
+
+
+def test_late_rows_are_counted_over_all_batches(spark, scratch):
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    day = dt.datetime(2024, 1, 2)
+    # A watermark drops rows from the second batch after the one that raised it.
+    batches = [(day, 4), (day, 1), (day - dt.timedelta(days=1), 3), (day - dt.timedelta(hours=5), 2), (day, 1)]
+    for batch, (when, rows) in enumerate(batches):
+        events = [(batch * 10 + i, "r", 1, day, when, 5, day) for i in range(rows)]
+        spark.createDataFrame(events, COMPLETION_EVENT).coalesce(1).write.mode("append").parquet(str(scratch / "in"))
+    stream = live.live_throughput(live.event_stream(spark, str(scratch / "in")), 3600, "10 minutes")
+    writer = stream.writeStream.outputMode("update").foreachBatch(live.batch_folder_sink(str(scratch / "out")))
+    try:
+        assert live.run_counting_late(spark, writer, str(scratch / "checkpoint")) == 5
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert [r["pages"] for r in live.latest(spark, str(scratch / "out"), ["run_id", "window_start"]).collect()] == [30]

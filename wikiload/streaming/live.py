@@ -14,13 +14,15 @@ state for closed windows is dropped; the sink keeps every update, and
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wikiload.schemas import COMPLETION_EVENT
@@ -87,13 +89,41 @@ def run_available(writer, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows dropped as too late by the query's stateful operators."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.stateOperators:
-            total += int(getattr(op, "numRowsDroppedByWatermark", 0) or 0)
-    return total
+class _LateRows(StreamingQueryListener):
+    """Rows that stateful operators dropped as too late, added up per run."""
+
+    def __init__(self) -> None:
+        self.dropped: dict[str, int] = defaultdict(int)
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.dropped[str(event.progress.runId)] += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+
+def run_counting_late(spark: SparkSession, writer, checkpoint: str) -> int:
+    """:func:`run_available`, returning how many rows were dropped as too late.
+
+    The count is taken from every micro-batch as it ends; a query itself keeps
+    only its last progress reports.
+    """
+    late = _LateRows()
+    spark.streams.addListener(late)
+    try:
+        run = str(run_available(writer, checkpoint).runId)
+        if not late.ended[run].wait(timeout=60):
+            raise TimeoutError("the query's last progress report did not arrive")
+        return late.dropped[run]
+    finally:
+        spark.streams.removeListener(late)
 
 
 # --- completion events ----------------------------------------------------------
@@ -105,7 +135,7 @@ def live_throughput(events: DataFrame, interval_seconds: int = 3600, lateness: s
     Copies of an event are identical (same ``ts``), so deduplicating on
     ``event_id`` and ``ts`` under the watermark keeps state bounded.
     Events older than the watermark are dropped by Spark and counted in the
-    query's progress (:func:`dropped_by_watermark`).
+    query's progress (:func:`run_counting_late`).
     """
     interval = f"{interval_seconds} seconds"
     deduped = events.withWatermark("ts", lateness).dropDuplicates(["event_id", "ts"])
