@@ -66,10 +66,12 @@ def train(
     rng = np.random.default_rng(seed)
 
     def step(at, gradient, l1, l2):
-        grown = n[at] + gradient**2
-        z[at] += gradient - (np.sqrt(grown) - np.sqrt(n[at])) / rate * weights[at]
-        n[at] = grown
-        weights[at] = np.where(np.abs(z[at]) > l1, -(z[at] - np.sign(z[at]) * l1) / ((0.1 + np.sqrt(grown)) / rate + l2), 0.0)
+        before = n[at]
+        grown = before + gradient**2
+        root = np.sqrt(grown)
+        moved = z[at] + gradient - (root - np.sqrt(before)) / rate * weights[at]
+        n[at], z[at] = grown, moved
+        weights[at] = (np.clip(moved, -l1, l1) - moved) / ((0.1 + root) / rate + l2)
 
     for _ in range(epochs):
         order = rng.permutation(len(rows))
@@ -79,8 +81,8 @@ def train(
             error = softmax(part.dot(weights) + weights[-1])
             error[np.arange(len(chosen)), labels[chosen]] -= 1
             at, where = np.unique(part.columns, return_inverse=True)
-            gradient = np.zeros((len(at), classes))
-            np.add.at(gradient, where, part.values[:, None] * np.repeat(error, np.diff(part.starts), axis=0))
+            shares = part.values[:, None] * np.repeat(error, np.diff(part.starts), axis=0)
+            gradient = np.column_stack([np.bincount(where, share, len(at)) for share in shares.T])
             step(at, gradient, l1, l2)
             step(np.array([features]), error.sum(axis=0, keepdims=True), 0.0, 0.0)
     return weights
