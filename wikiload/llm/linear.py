@@ -63,16 +63,10 @@ def train(
     z = np.zeros((features + 1, classes))
     n = np.zeros((features + 1, classes))
     weights = np.zeros((features + 1, classes))
+    gradient = np.zeros((features + 1, classes))
+    penalties = np.append(np.ones(features), 0)[:, None]
+    l1, l2 = l1 * penalties, l2 * penalties
     rng = np.random.default_rng(seed)
-
-    def step(at, gradient, l1, l2):
-        before = n[at]
-        grown = before + gradient**2
-        root = np.sqrt(grown)
-        moved = z[at] + gradient - (root - np.sqrt(before)) / rate * weights[at]
-        n[at], z[at] = grown, moved
-        weights[at] = (np.clip(moved, -l1, l1) - moved) / ((0.1 + root) / rate + l2)
-
     for _ in range(epochs):
         order = rng.permutation(len(rows))
         for i in range(0, len(order), batch):
@@ -80,11 +74,15 @@ def train(
             part = rows.take(chosen)
             error = softmax(part.dot(weights) + weights[-1])
             error[np.arange(len(chosen)), labels[chosen]] -= 1
-            at, where = np.unique(part.columns, return_inverse=True)
-            shares = part.values[:, None] * np.repeat(error, np.diff(part.starts), axis=0)
-            gradient = np.column_stack([np.bincount(where, share, len(at)) for share in shares.T])
-            step(at, gradient, l1, l2)
-            step(np.array([features]), error.sum(axis=0, keepdims=True), 0.0, 0.0)
+            lengths = np.diff(part.starts)
+            for c in range(classes):
+                gradient[:-1, c] = np.bincount(part.columns, part.values * np.repeat(error[:, c], lengths), features)
+            gradient[-1] = error.sum(axis=0)
+            grown = n + gradient**2
+            root = np.sqrt(grown)
+            z += gradient - (root - np.sqrt(n)) / rate * weights
+            n = grown
+            weights = (np.clip(z, -l1, l1) - z) / ((0.1 + root) / rate + l2)
     return weights
 
 
