@@ -153,12 +153,17 @@ def live_throughput(events: DataFrame, interval_seconds: int = 3600, lateness: s
 
 
 def dedupe_stream(events: DataFrame, horizon: str = "1 hour") -> DataFrame:
-    """Each event once; state is kept for ``horizon`` of arrival time."""
+    """Each event once; state is kept for ``horizon`` of arrival time.
+
+    An event that lands more than ``horizon`` of arrival time behind the newest
+    is dropped; :func:`run_counting_late` counts these.
+    """
     return events.withWatermark("arrived_at", horizon).dropDuplicatesWithinWatermark(["event_id"])
 
 
 def run_totals(events: DataFrame, horizon: str = "1 hour") -> DataFrame:
-    """Running pages, batches and first and last event time per run."""
+    """Running pages, batches and first and last event time per run, of the
+    events that :func:`dedupe_stream` lets through."""
     return (
         dedupe_stream(events, horizon)
         .groupBy("run_id")
