@@ -2,17 +2,20 @@
 
 Documents are sets of five-word shingles. Signatures are cut in bands;
 documents that agree in a band are candidates. In each bucket every member is
-paired with two hubs only: the member found in the most company, which is the
+first paired with two hubs: the member found in the most company, which is the
 original that others were copied from, and the one of lowest number. Pairs
-are then compared by their exact Jaccard similarity, and linked documents
-form a class. The work grows with the members of a bucket, not their square.
+are compared by their exact Jaccard similarity, and linked documents form a
+class. Members of a bucket that are still in different classes are then joined
+on their rarest shingles, which finds every similar pair that the hubs missed.
+The work grows with the members of a bucket and the similar pairs between
+classes, not with the square of a bucket.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikiload.llm.dartminhash import signatures
@@ -23,6 +26,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: At a similarity of 0.8 one of 20 bands of 5 agrees with a chance of 0.9996.
 BANDS, BAND_ROWS = 20, 5
+#: Numbers of shingles up to this one are told apart; above it, those within 1 / EXACT_SIZES of each other are taken together.
+EXACT_SIZES = 50
 
 
 def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,17 +114,64 @@ def components(links: DataFrame) -> DataFrame:
         stars = small.where("a > b").distinct()
 
 
-def _candidates(forms: DataFrame, folder: str) -> DataFrame:
+def _hub_pairs(shared: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of forms that share a band, each with its bucket's hubs."""
-    rows = forms.select("form", F.explode("bands").alias("band")).distinct()
-    buckets = rows.groupBy("band").agg(F.count("*").alias("members"), F.min("form").alias("lowest")).where("members > 1")
-    shared = write_and_read(rows.join(buckets, "band"), f"{folder}/shared")
     company = shared.groupBy("form").agg(F.sum("members").alias("company"))
     hubs = shared.join(company, "form").groupBy("band").agg(F.max(F.struct("company", "form")).alias("hub"))
     pairs = shared.join(hubs, "band").select("form", F.explode(F.array("lowest", "hub.form")).alias("other"))
     return pairs.where("form != other").select(F.greatest("form", "other").alias("a"), F.least("form", "other").alias("b")).distinct()
 
 
+def _size_class(size: Column) -> Column:
+    above = F.log(F.greatest(size, F.lit(EXACT_SIZES)) / EXACT_SIZES) / float(np.log1p(1 / EXACT_SIZES))
+    return (F.least(size, F.lit(EXACT_SIZES)) + F.floor(above)).cast("int")
+
+
+def _rare_pairs(shared: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float, folder: str) -> DataFrame:
+    """Pairs ``a``, ``b`` of different classes that may be similar; none that share a band are missed.
+
+    Sets of x and y shingles with this similarity have at least
+    k = similarity / (1 + similarity) * (x + y) in common. In any one order of
+    all shingles, the first x - k + 1 of one set and y - k + 1 of the other
+    then have a shingle in common. With the rarest first, a passage that many
+    texts share comes after these, unless it alone makes them similar.
+    """
+    rooted = shared.where("members > 2").join(roots.withColumnRenamed("node", "form"), "form", "left")
+    rooted = rooted.select("band", "form", F.coalesce("root", "form").alias("root"))
+    mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    unsettled = rooted.join(mixed, "band", "left_semi").select("form", "root").distinct()
+    unsettled = write_and_read(unsettled.join(sets, "form"), f"{folder}/unsettled")
+
+    # Shingles of a single class come first in the order; they link nothing new, so only their number counts.
+    each = unsettled.select("form", "root", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    spread = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    ranked = each.join(spread.where("low != high").select("shingle", "n"), "shingle").groupBy("form", "root", "size")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("known"))
+    placed = ranked.select("form", "root", "size", (F.col("size") - F.size("known")).alias("before"), F.posexplode("known").alias("at", "known"))
+    left = F.col("size") - F.col("before") - F.col("at")
+    least = F.ceil(similarity * F.col("size") - 1e-6)
+    most = F.floor((1 + similarity) / similarity * left - F.col("size") + 1e-6)
+    placed = placed.select("form", "root", "known.shingle", _size_class(F.col("size")).alias("mine"), least.alias("least"), most.alias("most"))
+    placed = placed.where("most >= least").withColumn("other", F.explode(F.sequence(_size_class(F.col("least")), _size_class(F.col("most")))))
+    key = F.xxhash64("shingle", F.least("mine", "other"), F.greatest("mine", "other"))
+    keyed = write_and_read(placed.select(key.alias("key"), "form", "root"), f"{folder}/keyed")
+
+    # Each pair has a member outside the largest class of its key, so that class is never paired with itself.
+    parts = keyed.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
+    parts = parts.agg(F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
+    members = keyed.join(parts.select("key", F.col("main.root").alias("main")), "key")
+    outside = members.where("root != main").select("key", F.col("form").alias("one"), F.col("root").alias("one_root"))
+    pairs = outside.join(members, "key").where("one_root != root")
+    return pairs.select(F.greatest("form", "one").alias("a"), F.least("form", "one").alias("b")).distinct()
+
+
+def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs whose sets are similar."""
+    both = F.size(F.array_intersect("set_a", "set_b"))
+    compared = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    return compared.where(both >= similarity * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int = SHINGLE, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
     """The class of near duplicates of every document.
 
@@ -136,7 +188,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
     sketched = text.select("doc_id", "digest", _sketch_udf(words, bands, band_rows)("text").alias("sketch"))
     rows = write_and_read(sketched.select("doc_id", "digest", "sketch.*", F.monotonically_increasing_id().alias("row")), f"{folder}/rows")
     forms = rows.where(F.col("form").isNotNull())
-    pairs = write_and_read(_candidates(forms, folder), f"{folder}/pairs")
+    banded = forms.select("form", F.explode("bands").alias("band")).distinct()
+    buckets = banded.groupBy("band").agg(F.count("*").alias("members"), F.min("form").alias("lowest")).where("members > 1")
+    shared = write_and_read(banded.join(buckets, "band"), f"{folder}/shared")
+    pairs = write_and_read(_hub_pairs(shared), f"{folder}/pairs")
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("form")).distinct()
     chosen = forms.join(needed, "form", "left_semi").groupBy("form").agg(F.min("digest").alias("digest"))
@@ -145,11 +200,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
     texts = text.join(wanted, "digest", "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
     sets = write_and_read(texts.join(chosen, "digest").select("form", _shingle_udf(words)("text").alias("set")), f"{folder}/sets")
 
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    compared = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    links = compared.where(both >= similarity * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
+    roots = components(_links(pairs, sets, similarity))
+    missed = write_and_read(_links(_rare_pairs(shared, roots, sets, similarity, folder), sets, similarity), f"{folder}/missed")
+    if not missed.isEmpty():
+        roots = components(missed.union(roots))
 
-    named = rows.join(components(links).withColumnRenamed("node", "form"), "form", "left")
+    named = rows.join(roots.withColumnRenamed("node", "form"), "form", "left")
     class_ = F.struct(F.coalesce("root", "form").alias("form"), F.when(F.col("form").isNull(), F.col("row")).alias("alone"))
     named = named.select("doc_id", "row", class_.alias("class"))
     classes = named.groupBy("class").agg(F.count("*").alias("class_size"), F.min(F.struct("doc_id", "row")).alias("best"))
