@@ -65,6 +65,23 @@ def test_tree_scores_like_a_plain_walk_and_beats_unigrams(spark, monkeypatch):
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
 
 
+def test_rare_contexts_count_as_much_as_frequent_ones(spark):
+    train = spark.createDataFrame([(t,) for t in corpus(3, 300)], "text string")
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate([*corpus(4, 30), "zebra \x00", "", "theq anz"])], SCHEMA)
+    whole, split = suffix_tree.fit(train), suffix_tree.fit(train, frequent_share=0.03)
+    assert 1 < len(split.tree.chances) < len(whole.tree.chances) / 2
+    expected, found = ({r["doc_id"]: r["score"] for r in suffix_tree.score(m, docs).collect()} for m in (whole, split))
+    assert found == pytest.approx(expected, rel=1e-5)
+
+
+def test_much_other_text_does_not_displace_rare_contexts(spark):
+    phrase = "quixotic zephyr"
+    train = [*corpus(6, 1) * 12_000, *[phrase] * 15]
+    model = suffix_tree.fit(spark.createDataFrame([(t,) for t in train], "text string"))
+    row = suffix_tree.score(model, spark.createDataFrame([(1, phrase, "", "")], SCHEMA)).first()
+    assert row["score"] > -len(phrase)
+
+
 def test_probabilities_add_up_to_one(spark):
     tree = suffix_tree.fit(spark.createDataFrame([(t,) for t in corpus(5, 50)], "text string")).tree
     chances = 10.0 ** tree.chances.astype(float)
