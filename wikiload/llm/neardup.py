@@ -56,6 +56,12 @@ def _fold(darts: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def _forms(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One hash for each set of elements, whatever their order and repeats."""
+    sums = [mix(np.unique(elements[a:b])).sum(dtype=np.uint64) for a, b in zip(first[:-1], first[1:], strict=True)]
+    return np.array(sums, dtype=np.uint64).view(np.int64)
+
+
 def _sketch_udf(words: int, bands: int, rows: int):
     @F.arrow_udf("form bigint, bands array<bigint>")
     def sketch(texts: pa.Array) -> pa.Array:
@@ -64,7 +70,7 @@ def _sketch_udf(words: int, bands: int, rows: int):
         for part in slices(texts):
             elements, first = shingles(part, words)
             darts = signatures(elements, first, bands * rows)
-            forms.append(_fold(darts))
+            forms.append(_forms(elements, first))
             keys.append(np.column_stack([_fold(darts[:, i * rows : (i + 1) * rows] + np.uint64(i)) for i in range(bands)]))
             blank.append(np.diff(first) == 0)
         lists = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(keys).ravel()), bands).cast(pa.list_(pa.int64()))
