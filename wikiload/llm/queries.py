@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiload.llm import decontaminate, exact, language, mixing, neardup, suffix_tree, token_counts, toxicity, url_filter, warc
+from wikiload.llm import decontaminate, exact, language, mixing, neardup, suffix_tree, token_counts, toxicity, treap_search, url_filter, warc
 from wikiload.session import read_table, run_dir
 
 #: Columns of ``labels`` in the order in which the chain predicts them.
@@ -124,3 +124,8 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     of_site = F.col("judged.rule").isin([r.name for r in SITES])
     verdict = F.coalesce("judged.verdict", F.lit(url_filter.ALLOW))
     return pages.select("page_id", "judged.host", "judged.path", F.when(of_site, F.col("judged.rule")).alias("rule"), verdict.alias("verdict"), F.when(~of_site, F.col("judged.rule")).alias("term"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that fit the words of each benchmark item best."""
+    return treap_search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
