@@ -1,51 +1,28 @@
 """Near duplicates: DartMinHash signatures, banded joins and exact checks.
 
-Documents are sets of five-word shingles. Signatures are cut in bands;
-documents that agree in a band are candidates. In each bucket every member is
-first paired with two hubs: the member found in the most company, which is the
-original that others were copied from, and the one of lowest number. Pairs
-are compared by their exact Jaccard similarity, and linked documents form a
-class. Members of a bucket that are still in different classes are then joined
-on their rarest shingles, which finds every similar pair that the hubs missed.
-The work grows with the members of a bucket and the similar pairs between
-classes, not with the square of a bucket.
+Documents are weighted sets of five-word shingles; a shingle weighs as much as
+it occurs. Signatures are cut in bands; documents that agree in a band are
+candidates, and those that are similar form classes. How the pairs of a band
+are found without comparing all of them is told in ``similar_sets``.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiload.llm.dartminhash import signatures
-from wikiload.llm.words import mix, slices, word_hashes
+from wikiload.llm.similar_sets import sets_of_forms, shingles, similar_classes
+from wikiload.llm.words import mix, slices
 from wikiload.session import run_dir, write_and_read
 
 SHINGLE = 5
 SIMILARITY = 0.8
 #: At a similarity of 0.8 one of 20 bands of 5 agrees with a chance of 0.9996.
 BANDS, BAND_ROWS = 20, 5
-#: Numbers of shingles up to this one are told apart; above it, those within 1 / EXACT_SIZES of each other are taken together.
-EXACT_SIZES = 50
-
-
-def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each text's runs of ``words`` words, and where each text's begin.
-
-    A text of fewer words, but not none, has one shingle: all of it.
-    """
-    hashes, first = word_hashes(texts)
-    count = np.diff(first)
-    runs = np.where(count >= words, count - words + 1, np.minimum(count, 1))
-    begin = np.concatenate([[0], np.cumsum(runs)])
-    at = np.arange(begin[-1]) + np.repeat(first[:-1] - begin[:-1], runs)
-    stop = np.repeat(first[1:], runs)
-    out = np.zeros(len(at), dtype=np.uint64)
-    padded = np.append(hashes, np.zeros(words, np.uint64))
-    for i in range(words):
-        out = mix(out + np.where(at + i < stop, padded[at + i], np.uint64(0)) + np.uint64(i + 1))
-    return out, begin
+_AGAIN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _fold(darts: np.ndarray) -> np.ndarray:
@@ -56,133 +33,44 @@ def _fold(darts: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _forms(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """One hash for each set of elements, whatever their order and repeats."""
-    sums = [mix(np.unique(elements[a:b])).sum(dtype=np.uint64) for a, b in zip(first[:-1], first[1:], strict=True)]
-    return np.array(sums, dtype=np.uint64).view(np.int64)
+def _weighted(texts: pa.Array, words: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Distinct shingles of each text, and how often each occurs."""
+    elements, first = shingles(texts, words)
+    return [np.unique(elements[a:b], return_counts=True) for a, b in zip(first[:-1], first[1:], strict=True)]
+
+
+def _occurrences(elements: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """An element for each occurrence: plain sets of these overlap as the weighted sets do."""
+    if len(elements) == counts.sum():
+        return elements
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    each = np.repeat(elements, counts)
+    return np.sort(np.where(nth == 0, each, mix(each + nth.astype(np.uint64) * _AGAIN)))
 
 
 def _sketch_udf(words: int, bands: int, rows: int):
     @F.arrow_udf("form bigint, bands array<bigint>")
     def sketch(texts: pa.Array) -> pa.Array:
-        forms, keys = [np.empty(0, np.int64)], [np.empty((0, bands), np.int64)]
-        blank = [np.empty(0, bool)]
-        for part in slices(texts):
-            elements, first = shingles(part, words)
-            darts = signatures(elements, first, bands * rows)
-            forms.append(_forms(elements, first))
-            keys.append(np.column_stack([_fold(darts[:, i * rows : (i + 1) * rows] + np.uint64(i)) for i in range(bands)]))
-            blank.append(np.diff(first) == 0)
-        lists = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(keys).ravel()), bands).cast(pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(forms), mask=np.concatenate(blank)), lists], names=["form", "bands"])
+        parts = []
+        for part in slices(texts, 1 << 20):
+            sets = _weighted(part, words)
+            first = np.concatenate([[0], np.cumsum([len(e) for e, _ in sets])])
+            elements, weights = (np.concatenate(x) for x in zip(*sets, strict=True))
+            darts = signatures(elements, first, bands * rows, weights.astype(float))
+            keys = np.column_stack([_fold(darts[:, i * rows : (i + 1) * rows] + np.uint64(i)) for i in range(bands)])
+            forms = np.array([mix(_occurrences(*s)).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), bands).cast(pa.list_(pa.int64()))
+            parts.append(pa.StructArray.from_arrays([pa.array(forms, mask=np.diff(first) == 0), lists], names=["form", "bands"]))
+        return pa.concat_arrays(parts)
 
     return sketch
 
 
-def _shingle_udf(words: int):
-    @F.arrow_udf("array<bigint>")
-    def distinct(texts: pa.Array) -> pa.Array:
-        rows = []
-        for part in slices(texts):
-            elements, first = shingles(part, words)
-            rows += [np.unique(elements[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:], strict=True)]
-        return pa.array(rows, pa.list_(pa.int64()))
-
-    return distinct
-
-
-def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the least node it is linked to by any path.
-
-    ``links`` has ``a`` and ``b``. Every step points neighbours to their
-    least common neighbour (large and small stars) until nothing changes,
-    which takes about the logarithm of the longest path. Each step is written
-    to the shared folder. Nodes without links to others are left out.
-    """
-    folder = run_dir(links.sparkSession, "components")
-
-    def lower(pairs: DataFrame) -> DataFrame:
-        """Each node with its least neighbour or itself."""
-        return pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-
-    state, step = None, 0
-    stars = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    while True:
-        stars = write_and_read(stars, f"{folder}/{step}")
-        seen = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state:
-            return stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state, step = seen, step + 1
-        both = stars.union(stars.select("b", "a"))
-        large = both.join(lower(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = lower(large)
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least)
-        stars = small.where("a > b").distinct()
-
-
-def _hub_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of forms that share a band, each with its bucket's hubs."""
-    company = shared.groupBy("form").agg(F.sum("members").alias("company"))
-    hubs = shared.join(company, "form").groupBy("band").agg(F.max(F.struct("company", "form")).alias("hub"))
-    pairs = shared.join(hubs, "band").select("form", F.explode(F.array("lowest", "hub.form")).alias("other"))
-    return pairs.where("form != other").select(F.greatest("form", "other").alias("a"), F.least("form", "other").alias("b")).distinct()
-
-
-def _size_class(size: Column) -> Column:
-    above = F.log(F.greatest(size, F.lit(EXACT_SIZES)) / EXACT_SIZES) / float(np.log1p(1 / EXACT_SIZES))
-    return (F.least(size, F.lit(EXACT_SIZES)) + F.floor(above)).cast("int")
-
-
-def _rare_pairs(shared: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float, folder: str) -> DataFrame:
-    """Pairs ``a``, ``b`` of different classes that may be similar; none that share a band are missed.
-
-    Sets of x and y shingles with this similarity have at least
-    k = similarity / (1 + similarity) * (x + y) in common. In any one order of
-    all shingles, the first x - k + 1 of one set and y - k + 1 of the other
-    then have a shingle in common. With the rarest first, a passage that many
-    texts share comes after these, unless it alone makes them similar.
-    """
-    rooted = shared.where("members > 2").join(roots.withColumnRenamed("node", "form"), "form", "left")
-    rooted = rooted.select("band", "form", F.coalesce("root", "form").alias("root"))
-    mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    unsettled = rooted.join(mixed, "band", "left_semi").select("form", "root").distinct()
-    unsettled = write_and_read(unsettled.join(sets, "form"), f"{folder}/unsettled")
-
-    # Shingles of a single class come first in the order; they link nothing new, so only their number counts.
-    each = unsettled.select("form", "root", F.size("set").alias("size"), F.explode("set").alias("shingle"))
-    spread = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-    ranked = each.join(spread.where("low != high").select("shingle", "n"), "shingle").groupBy("form", "root", "size")
-    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("known"))
-    placed = ranked.select("form", "root", "size", (F.col("size") - F.size("known")).alias("before"), F.posexplode("known").alias("at", "known"))
-    left = F.col("size") - F.col("before") - F.col("at")
-    least = F.ceil(similarity * F.col("size") - 1e-6)
-    most = F.floor((1 + similarity) / similarity * left - F.col("size") + 1e-6)
-    placed = placed.select("form", "root", "known.shingle", _size_class(F.col("size")).alias("mine"), least.alias("least"), most.alias("most"))
-    placed = placed.where("most >= least").withColumn("other", F.explode(F.sequence(_size_class(F.col("least")), _size_class(F.col("most")))))
-    key = F.xxhash64("shingle", F.least("mine", "other"), F.greatest("mine", "other"))
-    keyed = write_and_read(placed.select(key.alias("key"), "form", "root"), f"{folder}/keyed")
-
-    # Each pair has a member outside the largest class of its key, so that class is never paired with itself.
-    parts = keyed.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
-    parts = parts.agg(F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
-    members = keyed.join(parts.select("key", F.col("main.root").alias("main")), "key")
-    outside = members.where("root != main").select("key", F.col("form").alias("one"), F.col("root").alias("one_root"))
-    pairs = outside.join(members, "key").where("one_root != root")
-    return pairs.select(F.greatest("form", "one").alias("a"), F.least("form", "one").alias("b")).distinct()
-
-
-def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Those of the pairs whose sets are similar."""
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    compared = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return compared.where(both >= similarity * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
-
-
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int = SHINGLE, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
     """The class of near duplicates of every document.
 
     ``docs`` needs ``doc_id`` (any orderable type) and ``text``. Two documents
-    are linked if the Jaccard similarity of their sets of ``words``-word
+    are linked if the weighted Jaccard similarity of their ``words``-word
     shingles is at least ``similarity``; links carry over. Returns one row per
     row of ``docs``: ``doc_id``, ``class_id`` (the least ``doc_id`` of the
     class, null first), ``class_size`` and ``kept``, true for one row of each
@@ -193,23 +81,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
     text = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
     sketched = text.select("doc_id", "digest", _sketch_udf(words, bands, band_rows)("text").alias("sketch"))
     rows = write_and_read(sketched.select("doc_id", "digest", "sketch.*", F.monotonically_increasing_id().alias("row")), f"{folder}/rows")
-    forms = rows.where(F.col("form").isNotNull())
-    banded = forms.select("form", F.explode("bands").alias("band")).distinct()
-    buckets = banded.groupBy("band").agg(F.count("*").alias("members"), F.min("form").alias("lowest")).where("members > 1")
-    shared = write_and_read(banded.join(buckets, "band"), f"{folder}/shared")
-    pairs = write_and_read(_hub_pairs(shared), f"{folder}/pairs")
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("form")).distinct()
-    chosen = forms.join(needed, "form", "left_semi").groupBy("form").agg(F.min("digest").alias("digest"))
-    chosen = write_and_read(chosen, f"{folder}/chosen")
-    wanted = chosen.select("digest").distinct().hint("merge")  # it grows with the corpus, so it is never broadcast
-    texts = text.join(wanted, "digest", "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
-    sets = write_and_read(texts.join(chosen, "digest").select("form", _shingle_udf(words)("text").alias("set")), f"{folder}/sets")
-
-    roots = components(_links(pairs, sets, similarity))
-    missed = write_and_read(_links(_rare_pairs(shared, roots, sets, similarity, folder), sets, similarity), f"{folder}/missed")
-    if not missed.isEmpty():
-        roots = components(missed.union(roots))
+    banded = rows.where(F.col("form").isNotNull()).select("form", F.explode("bands").alias("key"))
+    several = banded.groupBy("key").agg(F.min("form").alias("low"), F.max("form").alias("high")).where("low < high").select("key")
+    shared = write_and_read(banded.join(several, "key", "left_semi").distinct(), f"{folder}/shared")
+    company = shared.groupBy("key").agg(F.count("*").alias("members"))
+    middle = shared.join(company, "key").groupBy("form").agg((-F.sum("members")).alias("rank"))
+    groups = write_and_read(shared.join(middle, "form"), f"{folder}/groups")
+    occurrences = lambda texts: [_occurrences(*s) for s in _weighted(texts, words)]
+    sets = write_and_read(sets_of_forms(text, rows, middle, occurrences), f"{folder}/sets")
+    roots = similar_classes(groups, sets, similarity)
 
     named = rows.join(roots.withColumnRenamed("node", "form"), "form", "left")
     class_ = F.struct(F.coalesce("root", "form").alias("form"), F.when(F.col("form").isNull(), F.col("row")).alias("alone"))

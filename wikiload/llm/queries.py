@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiload.llm import decontaminate, exact, language, mixing, neardup, suffix_tree, token_counts, toxicity, treap_search, url_filter, warc
+from wikiload.llm import decontaminate, exact, language, mixing, neardup, parity_join, suffix_tree, token_counts, toxicity, treap_search, url_filter, warc
 from wikiload.session import read_table, run_dir
 
 #: Columns of ``labels`` in the order in which the chain predicts them.
@@ -129,3 +129,8 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that fit the words of each benchmark item best."""
     return treap_search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 90 % of their three-word shingles."""
+    return parity_join.similar_texts(read_table(spark, tables_dir, "documents"))
