@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiload.llm.dartminhash import signatures
-from wikiload.llm.similar_sets import sets_of_forms, shingles, similar_classes
+from wikiload.llm.similar_sets import groups_of_keys, sets_of_forms, shingles, similar_classes
 from wikiload.llm.words import mix, slices
 from wikiload.session import run_dir, write_and_read
 
@@ -22,6 +22,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: At a similarity of 0.8 one of 20 bands of 5 agrees with a chance of 0.9996.
 BANDS, BAND_ROWS = 20, 5
+#: A large family is compared with its hub, then in groups that differ from the hub in the same way.
+STEPS = 2
 _AGAIN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,15 +83,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
     text = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
     sketched = text.select("doc_id", "digest", _sketch_udf(words, bands, band_rows)("text").alias("sketch"))
     rows = write_and_read(sketched.select("doc_id", "digest", "sketch.*", F.monotonically_increasing_id().alias("row")), f"{folder}/rows")
-    banded = rows.where(F.col("form").isNotNull()).select("form", F.explode("bands").alias("key"))
-    several = banded.groupBy("key").agg(F.min("form").alias("low"), F.max("form").alias("high")).where("low < high").select("key")
-    shared = write_and_read(banded.join(several, "key", "left_semi").distinct(), f"{folder}/shared")
-    company = shared.groupBy("key").agg(F.count("*").alias("members"))
-    middle = shared.join(company, "key").groupBy("form").agg((-F.sum("members")).alias("rank"))
-    groups = write_and_read(shared.join(middle, "form"), f"{folder}/groups")
+    keyed = rows.where(F.col("form").isNotNull()).select("form", F.explode("bands").alias("key"))
+    groups = groups_of_keys(keyed, folder)
     occurrences = lambda texts: [_occurrences(*s) for s in _weighted(texts, words)]
-    sets = write_and_read(sets_of_forms(text, rows, middle, occurrences), f"{folder}/sets")
-    roots = similar_classes(groups, sets, similarity)
+    sets = write_and_read(sets_of_forms(text, rows, groups, occurrences), f"{folder}/sets")
+    roots = similar_classes(groups, sets, similarity, STEPS)
 
     named = rows.join(roots.withColumnRenamed("node", "form"), "form", "left")
     class_ = F.struct(F.coalesce("root", "form").alias("form"), F.when(F.col("form").isNull(), F.col("row")).alias("alone"))

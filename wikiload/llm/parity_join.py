@@ -10,14 +10,12 @@ these words. What a word brings together is verified on the whole sets.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikiload.llm.similar_sets import parities, sets_of_forms, shingles, similar_classes
+from wikiload.llm.similar_sets import groups_of_keys, parities, sets_of_forms, shingles, similar_classes
 from wikiload.llm.words import NON_SPACE, mix, slices
 from wikiload.session import run_dir, write_and_read
 
@@ -25,29 +23,34 @@ SHINGLE = 3
 SIMILARITY = 0.9
 
 
-@cache
-def bands(similarity: float, longest: int) -> np.ndarray:
-    """Least sizes of the bands up to ``longest`` elements.
+#: The largest set of a band has so many times the elements of the smallest.
+BAND = 1.4
 
-    The larger set of a similar pair is in the band of the smaller one or in
-    the next.
-    """
+
+def band_edges(longest: int) -> np.ndarray:
+    """Least sizes of the bands up to ``longest`` elements, and of two more."""
     edges = [1]
-    while edges[-1] <= longest:
-        edges.append(max(edges[-1] + 1, int((edges[-1] - 1) / similarity + 1e-6) + 1))
-    edges.append(max(edges[-1] + 1, int((edges[-1] - 1) / similarity + 1e-6) + 1))
+    while len(edges) < 4 or edges[-3] <= longest:
+        edges.append(max(edges[-1] + 1, int(edges[-1] * BAND)))
     return np.array(edges)
 
 
 def join_keys(elements: np.ndarray, first: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each set, and where each set's begin; similar sets that are not equal share a key."""
+    """Keys of each set, and where each set's begin; similar sets that are not equal share a key.
+
+    Every set has a sketch in its own band, and one in each further band in
+    which a larger set may be similar to it.
+    """
     sizes = np.diff(first)
-    edges = bands(similarity, int(sizes.max(initial=1)))
+    largest = np.floor(sizes / similarity + 1e-6).astype(np.int64)
+    edges = band_edges(int(largest.max(initial=1)))
     home = np.searchsorted(edges, sizes, side="right") - 1
+    last = np.searchsorted(edges, largest, side="right") - 1
     keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for band in (home, home + 1):
-        differ = np.floor(2 * (edges[np.maximum(band, 0) + 1] - 1) * (1 - similarity) / (1 + similarity) + 1e-6).astype(np.int64)
-        words = np.where((sizes > 0) & (differ > 0), differ + 1, 0)
+    for further in range(int((last - home).max(initial=0)) + 1):
+        band = home + further
+        differ = np.floor(2 * (edges[band + 1] - 1) * (1 - similarity) / (1 + similarity) + 1e-6).astype(np.int64)
+        words = np.where((sizes > 0) & (band <= last) & (differ > 0), differ + 1, 0)
         sketch, begin = parities(elements, first, words)
         place = np.arange(len(sketch)) - np.repeat(begin[:-1], words)
         keys.append(mix(sketch + mix((np.repeat(band, words) << 32 | place).astype(np.uint64))))
@@ -93,12 +96,8 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, words: int =
     rows = text.select("doc_id", "digest", sketched("text").alias("s")).select("doc_id", "digest", "s.*", F.monotonically_increasing_id().alias("row"))
     rows = write_and_read(rows, f"{folder}/rows")
     keyed = rows.select("form", F.explode("keys").alias("key"))
-    several = keyed.groupBy("key").agg(F.min("form").alias("low"), F.max("form").alias("high")).where("low < high").select("key")
-    shared = write_and_read(keyed.join(several, "key", "left_semi").distinct(), f"{folder}/shared")
-    company = shared.groupBy("key").agg(F.count("*").alias("members"))
-    middle = shared.join(company, "key").groupBy("form").agg((-F.sum("members")).alias("rank"))
-    groups = write_and_read(shared.join(middle, "form"), f"{folder}/groups")
-    sets = write_and_read(sets_of_forms(text, rows, middle, distinct), f"{folder}/sets")
+    groups = groups_of_keys(keyed, folder)
+    sets = write_and_read(sets_of_forms(text, rows, groups, distinct), f"{folder}/sets")
     roots = similar_classes(groups, sets, similarity).withColumnRenamed("node", "form")
 
     named = rows.select("doc_id", "row", "size", "form").join(roots, "form", "left")
