@@ -23,6 +23,18 @@ def corpus(seed, n):
     return [" ".join("".join(rng.choice(parts, rng.integers(1, 4))) for _ in range(30)) for _ in range(n)]
 
 
+def sentences(seed, n):
+    """Made-up texts in which each word is followed by one of two others."""
+    rng, words = np.random.default_rng(seed), [f"{a}{b}{c}" for a in "bdgkm" for b in "aeiou" for c in "nrs"]
+    texts = []
+    for _ in range(n):
+        at = [int(rng.integers(0, len(words)))]
+        while len(at) < 30:
+            at.append((7 * at[-1] + 11 * int(rng.integers(0, 2)) + 3) % len(words))
+        texts.append(" ".join(words[i] for i in at))
+    return texts
+
+
 @pytest.mark.parametrize("frequent_words", [0, 5, suffix_tree.FREQUENT_WORDS])
 def test_base_counts_equal_brute_force(spark, frequent_words):
     train = [*corpus(1, 40), None, "", "The  the\tTHE"]
@@ -40,7 +52,7 @@ def test_base_counts_equal_brute_force(spark, frequent_words):
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
 
 
-def test_tree_scores_like_a_plain_walk_and_beats_unigrams(spark, monkeypatch):
+def test_tree_scores_like_a_plain_walk(spark, monkeypatch):
     train, held_out = corpus(3, 300), [*corpus(4, 40), "zebra \x00", ""]
     model = suffix_tree.fit(spark.createDataFrame([(t,) for t in train], "text string"))
     tree, count = model.tree, len(model.tree.chances)
@@ -61,8 +73,12 @@ def test_tree_scores_like_a_plain_walk_and_beats_unigrams(spark, monkeypatch):
     assert tree.scores(pa.array(held_out)) == pytest.approx(expected, rel=1e-5)
     monkeypatch.setattr(suffix_tree, "BLOCK", 37)
     assert tree.scores(pa.array(held_out)) == pytest.approx(expected, rel=1e-5)
-    rows = suffix_tree.score(model, spark.createDataFrame([(i, t, "", "") for i, t in enumerate(held_out[:40])], SCHEMA)).collect()
-    assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
+
+
+def test_tree_beats_unigrams_where_words_depend_on_each_other(spark):
+    model = suffix_tree.fit(spark.createDataFrame([(t,) for t in sentences(3, 300)], "text string"))
+    rows = suffix_tree.score(model, spark.createDataFrame([(i, t, "", "") for i, t in enumerate(sentences(4, 40))], SCHEMA)).collect()
+    assert sum(r["score"] for r in rows) > 0.5 * sum(r["base_score"] for r in rows)
 
 
 def test_rare_contexts_count_as_much_as_frequent_ones(spark):

@@ -37,4 +37,11 @@ def test_predicts_held_out_categories(spark):
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None)], SCHEMA)
     chain = toxicity.fit(docs, spark.createDataFrame([], "doc_id bigint, toxic int"), ["toxic"])
-    assert docs.select(toxicity.score(chain, F.col("text")).alias("p")).first()["p"][0] <= 0.5
+    assert docs.select(toxicity.score(chain, F.col("text")).alias("p")).first()["p"] == [0.0]
+
+
+def test_texts_without_words_are_never_flagged(spark):
+    rows = [(i, f"word{i % 7} and more", 1) for i in range(60)]
+    chain = toxicity.fit(spark.createDataFrame(rows, "doc_id bigint, text string, x int"), spark.createDataFrame([(i, 1) for i in range(60)], "doc_id bigint, toxic int"), ["toxic"])
+    odd = spark.createDataFrame([(None,), ("",), (" .,",)], "text string")
+    assert [r["p"] for r in odd.select(toxicity.score(chain, F.col("text")).alias("p")).collect()] == [[0.0]] * 3

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wikiload.llm.words import BLOCK, NON_SPACE, SPACES, text_bytes
+from wikiload.llm.words import NON_SPACE, SPACES, text_bytes
 from wikiload.session import run_dir, write_and_read
 
 MODULUS = (1 << 31) - 1
@@ -32,6 +32,8 @@ PRINT = T.StructType().add("size", "long").add("a", "long").add("b", "long")
 #: Texts of more code points than this are hashed in pieces by several tasks.
 PIECE_CHARS = 4_000_000
 CHUNK = 1 << 16
+#: Bytes hashed in one array step; each worker keeps four numbers for each of them.
+BLOCK = 1 << 17
 
 
 @cache
@@ -42,7 +44,7 @@ def _powers(base: int) -> tuple[np.ndarray, np.ndarray]:
         out = np.ones(1, dtype=np.uint64)
         while len(out) <= BLOCK:
             out = np.concatenate([out, out * np.uint64(pow(b, len(out), MODULUS)) % np.uint64(MODULUS)])
-        return out
+        return out[: BLOCK + 1].copy()
 
     return powers(base), powers(pow(base, -1, MODULUS))
 

@@ -3,7 +3,7 @@
 The tree predicts the next character from the longest context it has kept. A
 context of up to five characters, over word borders, is kept if what follows it
 differs enough from what follows the same context without its first character,
-so a larger corpus gives a larger tree. Frequent contexts are held by each task,
+or if it was seen often, so a larger corpus gives a larger tree. Frequent contexts are held by each task,
 the others stay in tables and are joined. Word counts of the whole training
 corpus give a unigram baseline beside it.
 """
@@ -26,8 +26,10 @@ from wikiload.session import run_dir, write_and_read
 DEPTH = 5
 #: A context that occurred less often is never kept.
 LEAST_COUNT = 2
+#: A context that occurred so often is kept even if it makes no difference itself.
+OFTEN = 256
 #: Contexts with this share of all characters are looked up in each task, so there are at most DEPTH / FREQUENT_SHARE.
-FREQUENT_SHARE = 1e-5
+FREQUENT_SHARE = 2e-6
 #: Least gain in log likelihood (nats) over all occurrences of a context, for each symbol that follows it.
 LEAST_GAIN = 3.0
 #: Words with at least 1 / FREQUENT_WORDS of all tokens are looked up in each task.
@@ -114,8 +116,8 @@ class SuffixTree:
 
     ``longer[node, symbol]`` is the node of the context with one more
     character before it. Where none was kept it is the node's twin (number
-    plus the count of nodes), which leads only to itself. Where a rare one was
-    kept it is a second twin (number plus twice the count). ``chances`` has
+    plus the count of nodes), where the path ends. Where a rare one was kept it
+    is a second twin (number plus twice the count). ``chances`` has
     the log10 probability of each symbol after each node.
     """
 
@@ -138,7 +140,8 @@ class SuffixTree:
             count = len(symbols) - DEPTH
             node = np.zeros(count, dtype=np.int64)
             for back in range(1, DEPTH + 1):
-                node = longer[node * width + symbols[DEPTH - back : DEPTH - back + count]]
+                further = longer[np.minimum(node, len(self.chances) - 1) * width + symbols[DEPTH - back : DEPTH - back + count]]
+                node = np.where(node < len(self.chances), further, node)
             chance = chances[node % len(self.chances) * width + symbols[DEPTH:]]
             open_ = np.flatnonzero(node >= 2 * len(self.chances))
             chance[open_] = 0
@@ -191,8 +194,7 @@ def build(levels: list[pa.Table], rare: list[np.ndarray], characters: int) -> Su
             chances.append(row)
         nodes = kept
     count = len(chances)
-    twins = np.concatenate([np.arange(count) + count, np.arange(count) + count, np.arange(count) + 2 * count])
-    longer = np.repeat(twins.astype(np.int32), width).reshape(3 * count, width)
+    longer = np.repeat(np.arange(count, 2 * count, dtype=np.int32), width).reshape(count, width)
     for parent, symbol, node in links:
         longer[parent, symbol] = node
     for parent, symbol in open_:
@@ -217,7 +219,8 @@ def _grow(shorter: DataFrame, grams: DataFrame, depth: int, frequent: float, lea
     gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("before"))).alias("gain")
     level = level.groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), F.max("above").alias("above"), gain, each)
     differs = F.col("gain") - F.col("total") * F.log("total") >= least_gain * F.col("kinds")
-    kept = (F.col("above") != LEFT_OUT) & (F.col("total") >= least_count) & differs
+    # Contexts seen often stay anyway: a longer one may differ where this one doesn't.
+    kept = (F.col("above") != LEFT_OUT) & (F.col("total") >= least_count) & (differs | (F.col("total") >= OFTEN))
     # A frequent context only extends a frequent one, which occurs at least as often.
     level = level.withColumn("state", F.when(~kept, LEFT_OUT).when(F.col("total") >= frequent, FREQUENT).otherwise(RARE))
     level = level.select("context", "state", "above", "total", "kinds", F.explode("each").alias("e"))

@@ -49,10 +49,10 @@ class ToxicityChain:
     intercepts: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """A row per text and a column per category; null and empty texts have no words."""
+        """A row per text and a column per category; 0 for texts without words, null ones too."""
         scores = np.zeros((len(texts), len(self.categories)))
+        hashes, first = features(texts)
         if len(self.words):
-            hashes, first = features(texts)
             at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
             known = np.flatnonzero(self.words[at] == hashes)
             owner = np.searchsorted(first, known, side="right") - 1
@@ -61,11 +61,12 @@ class ToxicityChain:
         chances = np.zeros_like(scores)
         for i in range(len(self.categories)):
             chances[:, i] = _chance(scores[:, i] + chances[:, :i] @ self.earlier[i, :i] + self.intercepts[i])
+        chances[np.diff(first) == 0] = 0
         return chances
 
 
 def _chance(odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    return np.where(np.isneginf(odds), 0.0, 1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
 def _with_columns(rows: linear.Sparse, extra: np.ndarray, features: int) -> linear.Sparse:
@@ -83,7 +84,7 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], sample_per_co
     categories; labels with a null in any of them are left out. The fit takes
     about ``sample_per_combination`` random rows of each combination of labels
     and then corrects the intercepts to the shares among all labels. Without
-    labels every probability is 0.5 or less.
+    labels nothing is known of any category, and every probability is 0.
     """
     labels = labels.select("doc_id", *categories).dropna()
     combination = F.concat_ws("", *(F.col(c).cast("int") for c in categories))
@@ -91,7 +92,7 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], sample_per_co
     sizes = {r["combination"]: r["count"] for r in labels.groupBy("combination").count().collect()}
     shares = {c: min(1.0, sample_per_combination / n) for c, n in sizes.items()}
     empty = np.empty(0, np.uint64)
-    nothing = ToxicityChain(categories, empty, np.zeros((0, len(categories))), np.zeros((len(categories),) * 2), np.zeros(len(categories)))
+    nothing = ToxicityChain(categories, empty, np.zeros((0, len(categories))), np.zeros((len(categories),) * 2), np.full(len(categories), -np.inf))
     if not sizes:
         return nothing
 

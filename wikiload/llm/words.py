@@ -67,7 +67,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(texts: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
     """Parts of a column of about ``size`` bytes of text, one row at least."""
     _, offsets = text_bytes(texts)
     start = 0
