@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikiload.operators import curves, ranking
 from wikiload.operators import events as ev
 from wikiload.operators import samples as sm
 from wikiload.operators.ordered import previous_value, time_block
@@ -220,3 +221,20 @@ def rate_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def steady_rate_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares steady-state rate per run."""
     return sm.steady_rate_fit(_samples(spark, tables_dir))
+
+
+def plot_load_curves(spark: SparkSession, tables_dir: str, width: int = 1000) -> DataFrame:
+    """Progress and rate curves of every run, reduced to a plot of ``width`` pixels with the same outline."""
+    rates = sm.interval_rate(_samples(spark, tables_dir))
+    values = F.array(*(F.struct(F.lit(c).alias("curve"), F.col(c).cast("double").alias("value")) for c in ("total_pages", "pages_ps")))
+    return curves.plotted_points(rates.select("run_id", "ts", F.explode(values).alias("v")).select("run_id", "ts", "v.*"), width)
+
+
+def load_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phases of steady speed of every load: when it slowed down, stood still or recovered."""
+    return curves.load_phases(_events(spark, tables_dir))
+
+
+def rank_configurations(spark: SparkSession, tables_dir: str, baseline: str = "pg16-default") -> DataFrame:
+    """Database configurations by speed over all numbers of workers, with the confidence of each speed-up."""
+    return ranking.rank_configurations(read_table(spark, tables_dir, "bench_runs"), baseline)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiload.functions.convert import file_name, leading_number, to_long, utf8_length
-from wikiload.operators import blocks, conform, history, pages, stats
+from wikiload.operators import blocks, conform, history, links, pages, stats
 from wikiload.schemas import FLAT_COLUMNS, RAW_PAGE_COLUMNS
 from wikiload.session import cut_lineage, read_table, run_dir, write_and_read
 from wikiload.sources import dump, stage, zwi
@@ -293,6 +293,32 @@ def resolve_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.resolve_redirects(cut_lineage(newest))
 
 
+def _linked_pages(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Pages of the newest dumps with their links, and the link table, both kept in ``out``."""
+    raw, snapshots = _series(spark, tables_dir, out)
+    flat = pages.flat_pages(raw.withColumns({"is_tagged": F.col("redirect").isNotNull(), "leads_to": F.col("redirect._title")}))
+    newest = history.last_per_snapshot(
+        flat, snapshots.where(F.col("next_date").isNull()), F.struct("title", "is_tagged", "leads_to", links.link_titles(F.col("revision_text")).alias("links"))
+    )
+    linked = write_and_read(newest.select("wiki", "page_id", "value.*"), f"{out}/linked-pages")
+    redirects = history.resolve_redirects(linked.drop("links"))
+    return linked, write_and_read(links.page_links(linked, redirects), f"{out}/links")
+
+
+def extract_links(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Links of a wiki's articles as a table, each with the article it leads to.
+
+    Written to ``<out>/links``; ``<out>/snapshots`` names the incomplete dumps
+    that were not used.
+    """
+    return _linked_pages(spark, tables_dir, out_dir or run_dir(spark, "extract-links"))[1]
+
+
+def article_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles of a wiki's newest dumps, ranked by the links between them."""
+    return links.article_rank(*_linked_pages(spark, tables_dir, run_dir(spark, "article-rank")))
+
+
 def stage_to_zwi(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the Parquet stage made from the dumps as ``.zwi`` files."""
     out = out_dir or run_dir(spark, "stage-to-zwi")
