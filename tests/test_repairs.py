@@ -75,7 +75,7 @@ def test_run_ids_and_numbers_survive(spark, scratch):
 
 def test_malformed_payloads_are_not_ok(spark):
     good = LINE.format("2024-01-01T00:00:00.000", 5)
-    bad = [good + " more", good + ",{}", good.replace("1.0", '"NaN"'), good.replace("2.0", '"2"'), good.replace("5,", "null,")]
+    bad = [good + " more", good + ",{}", good.replace("1.0", '"NaN"'), good.replace("2.0", '"2"'), good.replace("5,", "null,"), good.replace("5,", '"5",'), good.replace("5,", "5.5,")]
     lines = spark.createDataFrame([("/l/run_id=a/x", i, line) for i, line in enumerate([good, *bad])], landing.LOG_LINE)
     assert [r["ok"] for r in loadlog.parse_lines(lines).orderBy("line_no").collect()] == [True] + [False] * len(bad)
 

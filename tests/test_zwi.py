@@ -136,3 +136,10 @@ def test_single_pass_scan_matches_check_and_decode(spark, scratch):
     assert sorted(tuple(r) for r in scan.rejected.collect()) == sorted(tuple(r) for r in zwi.rejected_files(table).collect())
     assert scan.records.count() == 3
     assert {r["path"] for r in scan.rejected.collect()} == {"/s/0000003.zwi", "/s/0000004.zwi", "/s/0000005.zwi"}
+
+
+def test_times_out_of_range_are_read_as_null(spark):
+    records = [(i, "t", 2, None, seconds, "s", "text", False) for i, seconds in enumerate([0, 2**50, -(2**50), 253_402_300_799])]
+    table = spark.createDataFrame([("/x/0000001.zwi", bytearray(zwi_codec.encode_file(records)))], "path string, content binary")
+    found = {r["page_id"]: r["year"] for r in zwi.decode_files(table).selectExpr("page_id", "year(ts) as year").collect()}
+    assert found == {0: 1970, 1: None, 2: None, 3: 9999}

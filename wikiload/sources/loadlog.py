@@ -29,6 +29,9 @@ _NUMBERS = T.StructType([T.StructField(f.name, f.dataType if f.dataType == T.Dou
 REQUIRED = ("pages_ps", "tot_ps", "total_pages", "cycle_pages")
 METRICS = [f.name for f in PAYLOAD.fields]
 
+# The decimal type also reads numbers in quotes, which are text.
+_QUOTED = rf'"({"|".join(REQUIRED)})"\s*:\s*"'
+
 _LINE = r"^\[(.+)\] (.+)$"
 _ZONED_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
@@ -59,8 +62,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ts = F.when(stamp.rlike(_ZONED_ISO), stamp.try_cast("timestamp"))
     # As the only element of an array, an object with text after it doesn't parse.
     listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(_NUMBERS), {"allowNonNumericNumbers": "false"})
-    number = lambda f: F.get(listed, F.lit(0))[f.name].cast(f.dataType).alias(f.name)
-    payload = F.when(F.trim(body).startswith("{") & (F.size(listed) == 1), F.struct(*map(number, PAYLOAD.fields)))
+
+    def number(field: T.StructField) -> Column:
+        value = F.get(listed, F.lit(0))[field.name]
+        whole = value if field.dataType == T.DoubleType() else F.when(value % 1 == 0, value)
+        return whole.cast(field.dataType).alias(field.name)
+
+    payload = F.when(F.trim(body).startswith("{") & (F.size(listed) == 1) & ~body.rlike(_QUOTED), F.struct(*map(number, PAYLOAD.fields)))
     parsed = lines.select("path", run_id_of(F.col("path")).alias("run_id"), "line_no", "line", ts.alias("_ts"), payload.alias("_p"))
     ok = F.col("_ts").isNotNull() & F.col("_p").isNotNull()
     for name in REQUIRED:

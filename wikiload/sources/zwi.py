@@ -110,6 +110,9 @@ _RECORD_ARROW = pa.schema(
 )
 
 
+# Times outside of the years 1 to 9999 don't fit a timestamp and are read as null.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 # A decoded record with its 1-based place in the file, or a rejected file's
 # path and number, with the file's status.
 _SCANNED_ARROW = pa.schema([*_RECORD_ARROW, ("status", pa.string()), ("place", pa.int32())])
@@ -126,7 +129,7 @@ def _scanned_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
                 yield (path, file_no, *[None] * 8, d.status, None)
                 continue
             for place, (page_id, title, rev, parent, secs, sha1, text, flag) in enumerate(d.records, 1):
-                micros = None if secs is None else secs * 1_000_000
+                micros = secs * 1_000_000 if secs is not None and FIRST_SECOND <= secs <= LAST_SECOND else None
                 yield path, file_no, page_id, title, rev, parent, micros, sha1, flag, text, "ok", place
 
 
