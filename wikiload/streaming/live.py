@@ -14,6 +14,7 @@ state for closed windows is dropped; the sink keeps every update, and
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 import uuid
 from collections import defaultdict
@@ -214,3 +215,84 @@ def stall_alerts(events: DataFrame, gap_seconds: float = 60.0) -> DataFrame:
         .groupBy("run_id")
         .applyInPandasWithState(_stall_detector(gap_seconds), STALL_SCHEMA, _STALL_STATE, "append", GroupStateTimeout.NoTimeout)
     )
+
+
+# --- loads that hang --------------------------------------------------------------
+
+
+def run_progress(events: DataFrame) -> DataFrame:
+    """Pages, latest time and latest completion per run, whatever order events come in.
+
+    An event may come again at any time, so the ids of all events are kept as
+    state. Runs are summed up in parts first, as one may have most events.
+    """
+    return (
+        events.where(F.col("run_id").isNotNull())
+        .dropDuplicates(["event_id"])
+        .groupBy("run_id")
+        .agg(
+            F.sum(F.coalesce(F.col("pages"), F.lit(0))).cast("bigint").alias("pages"),
+            F.max(F.greatest("start_ts", "ts")).alias("last_ts"),
+            F.max("ts").alias("event_ts"),
+        )
+    )
+
+
+def hung_loads(progress: DataFrame, gap_seconds: float = 60.0, target_pages: int | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Runs that have been silent for more than ``gap_seconds``.
+
+    ``progress`` has the columns of :func:`run_progress`. ``now`` is the time of
+    the latest event of any run by default; pass the clock's time to notice that
+    all loads hang. Runs with ``target_pages`` pages have ended and are left out.
+    ``alert_ts`` is when the silence became too long.
+    """
+    now = now or progress.agg(F.max("event_ts")).first()[0]
+    alert = F.timestamp_micros((F.unix_micros("last_ts") + round(gap_seconds * 1_000_000)).cast("long"))
+    hung = progress.select("run_id", "last_ts", alert.alias("alert_ts"), "pages").where(F.col("alert_ts") < F.lit(now).cast("timestamp"))
+    return hung if target_pages is None else hung.where(F.col("pages") < target_pages)
+
+
+def latest_progress(spark: SparkSession, out_dir: str, runs: DataFrame, before: int | None = None) -> DataFrame:
+    """Progress of all runs after the newest batch (or the one before batch ``before``).
+
+    ``runs`` (``run_id``, ``started_at``) tells of runs that may have no event yet.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/progress/batch=*/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = {int(p.getParent().getName()[len("batch=") :]): p.toString() for p in (f.getPath().getParent() for f in found)}
+    done = [n for n in folders if before is None or n < before]
+    if done:
+        return spark.read.parquet(folders[max(done)])
+    started = runs.where(F.col("run_id").isNotNull()).groupBy("run_id").agg(F.max("started_at").alias("last_ts"))
+    return started.select("run_id", F.lit(0).cast("bigint").alias("pages"), "last_ts", F.lit(None).cast("timestamp").alias("event_ts"))
+
+
+def hung_load_sink(out_dir: str, runs: DataFrame, gap_seconds: float = 60.0, target_pages: int | None = None):
+    """A ``foreachBatch`` function for :func:`run_progress` in update mode.
+
+    Every batch writes the progress of all runs (``progress``, a row for each
+    run) and what changed since the batch before (``alerts``): hung runs with
+    ``raised`` true, and with false those that went on after an alert. A batch
+    that is replayed after a restart writes neither again.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        old = latest_progress(spark, out_dir, runs, before=batch_id)
+        both = old.alias("o").join(batch.alias("n"), "run_id", "full")
+        merged = both.select(
+            "run_id",
+            F.coalesce("n.pages", "o.pages").alias("pages"),
+            F.greatest("o.last_ts", "n.last_ts").alias("last_ts"),
+            F.coalesce("n.event_ts", "o.event_ts").alias("event_ts"),
+        )
+        write_batch_once(merged, f"{out_dir}/progress", batch_id)
+        new = latest_progress(spark, out_dir, runs, before=batch_id + 1)
+        was, is_ = (hung_loads(p, gap_seconds, target_pages) for p in (old, new))
+        same = ["run_id", "last_ts"]
+        raised = is_.join(was.select(same), same, "left_anti").withColumn("raised", F.lit(True))
+        ended = was.join(is_.select(same), same, "left_anti").withColumn("raised", F.lit(False))
+        write_batch_once(raised.unionByName(ended), f"{out_dir}/alerts", batch_id)
+
+    return sink
