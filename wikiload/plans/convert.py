@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiload.functions.convert import file_name, leading_number, to_long, utf8_length
-from wikiload.operators import blocks, conform, history, links, pages, stats
+from wikiload.operators import blocks, chunks, conform, history, links, pages, stats
 from wikiload.schemas import FLAT_COLUMNS, RAW_PAGE_COLUMNS
 from wikiload.session import cut_lineage, read_table, run_dir, write_and_read
 from wikiload.sources import dump, stage, zwi
@@ -285,6 +285,21 @@ def page_history(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return write_and_read(history.page_history(pages.flat_pages(raw), snapshots), f"{out}/history")
 
 
+def store_page_texts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, reach: int = chunks.REACH) -> DataFrame:
+    """Texts of all page versions, stored in chunks and read back.
+
+    The dates are added one after another to ``<out>/texts``, and
+    ``<out>/saved`` tells how many bytes that saved for each wiki and date.
+    """
+    out = out_dir or run_dir(spark, "store-page-texts")
+    versions = page_history(spark, tables_dir, f"{out}/pages")
+    for row in versions.select("valid_from").distinct().orderBy("valid_from").collect():  # a row for each dump date
+        chunks.add_versions(versions.where(F.col("valid_from") == row["valid_from"]), f"{out}/texts", reach)
+    stored = write_and_read(chunks.read_versions(spark, f"{out}/texts"), f"{out}/rebuilt")
+    chunks.bytes_saved(stored).write.parquet(f"{out}/saved")
+    return stored
+
+
 def resolve_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article each redirect of a wiki's newest dumps finally leads to."""
     raw, snapshots = _series(spark, tables_dir, run_dir(spark, "resolve-redirects"))
