@@ -234,3 +234,21 @@ def test_namespace_summary_adds_up_to_dump_reports(spark, data_dir, scale):
         assert pages_seen == summary["pages"] - summary["corrupt"]
         assert (kept, skipped) == (summary["kept"], summary["skipped"])
         assert (chars, size) == (sizes[name]["chars"], sizes[name]["bytes"])
+
+
+def test_page_without_closing_tag_spoils_no_other(spark, scratch):
+    page = "<page><title>{0}</title><id>{0}</id><revision><id>1</id><text>{1}</text></revision></page>"
+    first, unclosed, last = page.format(1, "x"), page.format(2, "y").removesuffix("</page>"), page.format(3, "<![CDATA[</mediawiki>]]>")
+    text = f"<mediawiki>\n{first}\n{unclosed}\n{last}\n"
+    (scratch / "dumps").mkdir()
+    (scratch / "dumps" / "a.xml").write_text(text)
+    cuts = [part + "</page>" for part in text.split("</page>")[:-1]] + ["\n"]
+    fragments = spark.createDataFrame([(i, "a.xml", i, xml) for i, xml in enumerate(cuts)], "frag_id long, dump string, seq long, xml string")
+    for pages in (dump.scan_fragments(fragments), dump.read_dump(spark, str(scratch / "dumps"))):
+        rows = pages.collect()
+        assert sorted(r["id"] for r in rows if r["id"]) == ["1", "3"]
+        assert [r["_corrupt_record"].strip() for r in rows if not r["id"]] == [unclosed]
+    # The closing tag of the dump stands in a page's text only, so this dump is cut off.
+    fragments.write.parquet(str(scratch / "dump_pages.parquet"))
+    summary = convert.dump_file_summary(spark, str(scratch)).first()
+    assert (summary["pages"], summary["corrupt"], summary["kept"], summary["truncated"]) == (3, 1, 2, True)

@@ -122,7 +122,7 @@ def dump_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One scan of the dump text: every fragment is checked for the closing
     # root tag, and fragments holding a page are parsed in the same pass.
     fragments = read_table(spark, tables_dir, "dump_pages").select(
-        "dump", "seq", "xml", F.col("xml").contains(dump.ROOT_CLOSE).alias("_closes")
+        "dump", "seq", "xml", history.closes_dump(F.col("xml")).alias("_closes")
     )
     texts = dump.fragment_page_texts(fragments, carry=["_closes"], keep_unpaged=True)
     raw = dump.parse_pages(texts, carry=["_closes", "has_page"])

@@ -34,6 +34,8 @@ from wikiload.schemas import RAW_PAGE, RAW_PAGE_COLUMNS
 PAGE_OPEN = "<page>"
 PAGE_CLOSE = "</page>"
 ROOT_CLOSE = "</mediawiki>"
+# A task reads at most 67 million pages, more than fit in a split of 128 MB.
+PLACE_BITS = 26
 
 # Options for the page parser: keep whitespace around text (article text is
 # significant), and keep malformed pages instead of failing the job.
@@ -59,27 +61,22 @@ def fragment_page_texts(fragments: DataFrame, carry: Sequence[str] = (), keep_un
     joined in ``seq`` order. A fragment without ``<page>`` (the trailing
     ``</mediawiki>`` line) yields nothing; the ``<mediawiki>`` and
     ``<siteinfo>`` header in front of the first page is cut away. A page
-    without a closing tag can only be the last fragment of its dump, i.e. a
-    page cut off at the end of the file.
+    without a closing tag ends where the next page begins, so it spoils no
+    other page; such pages have the ``seq`` of the next closed one.
 
     ``carry`` names input columns to pass through after ``seq``. With
     ``keep_unpaged`` fragments without a page are kept too, with a null
     ``page_xml`` and ``has_page`` false, so one scan can also look at them.
     """
-    start = F.instr(F.col("xml"), PAGE_OPEN)
-    from_open = F.substring(F.col("xml"), start, F.lit(2**31 - 1))
-    complete = F.instr(from_open, PAGE_CLOSE) > 0
-    has_page = start > 0
-    cols = [
-        "dump",
-        "seq",
-        *carry,
-        F.when(has_page, F.when(complete, _upto_last_close(from_open)).otherwise(from_open)).alias("page_xml"),
-        F.when(has_page, complete).alias("complete"),
-    ]
+    after_tags = F.slice(F.split("xml", PAGE_OPEN), 2, 2**31 - 1)
+    explode = F.explode_outer if keep_unpaged else F.explode
+    pieces = fragments.select("dump", "seq", *carry, explode(after_tags).alias("_piece"))
+    page = F.concat(F.lit(PAGE_OPEN), "_piece")
+    complete = F.contains("_piece", F.lit(PAGE_CLOSE))
+    cols = ["dump", "seq", *carry, F.when(complete, _upto_last_close(page)).otherwise(page).alias("page_xml"), complete.alias("complete")]
     if keep_unpaged:
-        return fragments.select(*cols, has_page.alias("has_page"))
-    return fragments.where(has_page).select(*cols)
+        return pieces.select(*cols, F.col("_piece").isNotNull().alias("has_page"))
+    return pieces.select(*cols)
 
 
 def is_header(piece: Column) -> Column:
@@ -115,21 +112,13 @@ def read_dump_texts(spark: SparkSession, path: str, **text_options: str) -> Data
     complete = F.col("value").contains(PAGE_CLOSE)
     return pieces.select(
         file_name(F.col("file_path")).alias("dump"),
-        # Block start in the high bits, position within the task below it.
-        (F.col("block_start") * F.lit(1 << 20) + F.monotonically_increasing_id() % F.lit(1 << 20)).alias("seq"),
+        # Split start in the high bits (files up to 128 GB), position within the task below it.
+        (F.col("block_start") * F.lit(1 << PLACE_BITS) + F.monotonically_increasing_id() % F.lit(1 << PLACE_BITS)).alias("seq"),
         F.when(complete, _upto_last_close(body)).otherwise(body).alias("page_xml"),
         complete.alias("complete"),
     )
 
 
-def dump_closed(spark: SparkSession, path: str) -> DataFrame:
-    """Per dump file, whether it holds its closing ``</mediawiki>`` tag."""
-    raw = spark.read.options(lineSep=PAGE_OPEN).text(path)
-    return raw.groupBy(file_name(F.col("_metadata.file_path")).alias("dump")).agg(
-        F.max(F.col("value").contains(ROOT_CLOSE)).alias("closed")
-    )
-
-
 def parse_pages(texts: DataFrame, extra_fields: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Parse page texts into raw pages, keeping ``dump`` and ``seq``.
 
