@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from wikiload.llm import token_counts
 from wikiload.llm.token_counts import MARK, UnigramCounter
 
-TEXTS = [None, "", " \t\n", "aab abab  ba", "xyz aééb", "abc" * 50, "日本 a", "b a b", "aaaa " * 20_000]
+TEXTS = [None, "", " \t\n", "aab abab  ba", "xyz aééb", "abc" * 50, "日本 a", "b a b", "a\x1cb \x1f c\x85d", "aaaa " * 20_000]
 
 
 def library(pieces, byte_fallback=False):

@@ -9,6 +9,7 @@ replaces another only if its score is higher, and starts are tried in order.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 MARK = "▁"
 #: How far an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
+# Python also splits at four separators that are no white space in Unicode.
+_SEPARATOR = re.compile("[\x1c-\x1f]")
+_WORD = re.compile(r"(?:\S|[\x1c-\x1f])+")
 REMEMBERED = 500_000
 REMEMBERED_LENGTH = 40
 
@@ -75,7 +79,8 @@ class UnigramCounter:
     def count(self, text: str | None) -> tuple[int, float]:
         """Tokens and score of a text; 0 and 0 for null and blank ones."""
         tokens, score = 0, 0.0
-        for word in (text or "").split():
+        text = text or ""
+        for word in _WORD.findall(text) if _SEPARATOR.search(text) else text.split():
             found = self.known.get(word)
             if found is None:
                 found = self.solve(word)
