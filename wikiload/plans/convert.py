@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wikiload.functions.convert import file_name, leading_number, to_long, utf8_length
 from wikiload.operators import blocks, chunks, conform, history, links, pages, stats
+from wikiload.plans import mirror
 from wikiload.schemas import FLAT_COLUMNS, RAW_PAGE_COLUMNS
 from wikiload.session import cut_lineage, read_table, run_dir, write_and_read
 from wikiload.sources import dump, stage, zwi
@@ -300,6 +301,21 @@ def store_page_texts(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return stored
 
 
+def mirror_dumps(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A target table per wiki, brought from dump to dump; what each dump changed.
+
+    The tables are in ``<out>/tables`` (see ``mirror.read_tables``); a later call
+    with the same ``out_dir`` applies only newer dumps. Each call's reports have a
+    ``run-`` folder: incomplete ``snapshots`` and pages that don't fit (``rejected``).
+    """
+    out = out_dir or run_dir(spark, "mirror-dumps")
+    reports = f"{out}/run-{uuid.uuid4().hex[:12]}"
+    raw, snapshots = _series(spark, tables_dir, reports)
+    flat = pages.flat_pages(raw)
+    conform.conform_rejects(flat).write.parquet(f"{reports}/rejected")
+    return mirror.mirror(flat, snapshots, f"{out}/tables")
+
+
 def resolve_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article each redirect of a wiki's newest dumps finally leads to."""
     raw, snapshots = _series(spark, tables_dir, run_dir(spark, "resolve-redirects"))
