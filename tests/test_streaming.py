@@ -4,11 +4,14 @@ also across a restart from the checkpoint."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
+from wikiload.functions import zwi_codec
 from wikiload.operators import events as ev
 from wikiload.schemas import COMPLETION_EVENT
-from wikiload.streaming import live
+from wikiload.sources.target import ParquetTarget
+from wikiload.streaming import landing, live
 
 
 def _events(spark):
@@ -38,18 +41,16 @@ def _land(df, folder, order, parts):
 def _run_twice(spark, scratch, order, build, mode="update", sink=None):
     df, _ = _events(spark)
     _land(df, str(scratch / "parts"), order, 4)
-    landing = scratch / "landing"
-    landing.mkdir()
-    import os
-
+    landed = scratch / "landing"
+    landed.mkdir()
     parts = sorted(os.listdir(scratch / "parts"))
     for upto in (2, 4):
         for part in parts[:upto]:
             for name in os.listdir(scratch / "parts" / part):
-                target = landing / f"{part}-{name}"
+                target = landed / f"{part}-{name}"
                 if name.endswith(".parquet") and not target.exists():
                     os.link(scratch / "parts" / part / name, target)
-        stream = build(live.event_stream(spark, str(landing)))
+        stream = build(live.event_stream(spark, str(landed)))
         writer = stream.writeStream.outputMode(mode)
         writer = sink(writer) if sink else writer.foreachBatch(live.batch_folder_sink(str(scratch / "out")))
         live.run_available(writer, str(scratch / "checkpoint"))
@@ -106,3 +107,31 @@ def test_late_rows_are_counted_over_all_batches(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
     assert [r["pages"] for r in live.latest(spark, str(scratch / "out"), ["run_id", "window_start"]).collect()] == [30]
+
+
+def test_small_landed_files_share_a_batch(spark, scratch):
+    df, _ = _events(spark)
+    _land(df, str(scratch / "parts"), "arrived_at", 4)
+    stream = live.run_progress(live.event_stream(spark, str(scratch / "parts" / "*"), files_per_trigger=None))
+    sink = live.batch_folder_sink(str(scratch / "out"))
+    live.run_available(stream.writeStream.outputMode("update").foreachBatch(sink), str(scratch / "checkpoint"))
+    assert [p.name for p in (scratch / "out").iterdir()] == ["batch=0"]
+    got = {r["run_id"]: r["pages"] for r in spark.read.parquet(str(scratch / "out")).collect()}
+    assert got == {r["run_id"]: r["pages"] for r in ev.run_rates(df).collect()}
+
+
+def test_block_files_of_one_batch_load_as_one_after_another(spark, scratch):
+    (scratch / "landing").mkdir()
+    # An id that repeats in its file waits for the next file; one that is loaded is a conflict.
+    for age, ids in enumerate([[1, 2, 2], [2, 3], [3, 1, 4]]):
+        path = scratch / "landing" / f"{9 - age:07d}.zwi"
+        path.write_bytes(zwi_codec.encode_file([(i, f"t{i}", 10 * age + i, None, 0, None, f"file {age}", False) for i in ids]))
+        os.utime(path, (1_000_000 + age, 1_000_000 + age))
+    target = ParquetTarget(str(scratch / "table"))
+    for _ in range(2):  # the second run finds nothing new
+        load = landing.load_batch(target, str(scratch / "out"), "run")
+        live.run_available(landing.block_file_stream(spark, str(scratch / "landing")).writeStream.foreachBatch(load), str(scratch / "checkpoint"))
+    assert sorted((r["page_id"], r["revision_text"]) for r in target.read(spark).collect()) == [(1, "file 0"), (2, "file 1"), (3, "file 1"), (4, "file 2")]
+    assert [r["pages"] for r in spark.read.parquet(str(scratch / "out" / "events")).collect()] == [4]
+    conflicts = spark.read.parquet(str(scratch / "out" / "conflicts")).collect()
+    assert sorted((r["path"][-11:-4], r["page_id"]) for r in conflicts) == [("0000007", 1), ("0000007", 3), ("0000009", 2), ("0000009", 2)]
