@@ -62,6 +62,27 @@ def test_near_copies_within_a_family_that_shares_a_passage(spark):
     assert {r["doc_id"]: r["class_id"] for r in rows} == expected
 
 
+def test_near_copies_that_differ_from_all_others_in_common_words(spark):
+    """Each word is in half of the texts, so no word tells which two are near copies."""
+    rng = np.random.default_rng(6)
+    codes = np.unique(rng.integers(0, 2, (6000, 14)), axis=0)
+    codes = codes[(codes.sum(axis=1) % 2 == 0) | (rng.random(len(codes)) < 0.01)]  # mostly codes that differ in two places at least
+    root = np.arange(len(codes))
+    for a, b in np.argwhere((codes[:, None] != codes).sum(axis=2) == 1):
+        root[root == max(root[a], root[b])] = min(root[a], root[b])
+    texts = [" ".join(["all", "texts", *(f"w{i}x{bit} v{i}x{bit}" for i, bit in enumerate(code))]) for code in codes.tolist()]
+    docs = spark.createDataFrame([(i, text, "x", "y") for i, text in enumerate(texts)], SCHEMA)
+    rows = neardup.near_duplicates(docs, words=1, bands=5, band_rows=1).collect()
+    assert len(set(root.tolist())) < len(root)
+    assert {r["doc_id"]: r["class_id"] for r in rows} == dict(enumerate(root.tolist()))
+
+
+def test_groups_dealt_to_several_tasks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "SKETCHES", 4)
+    monkeypatch.setattr(similar_sets, "ELEMENTS", 300)
+    test_classes_equal_brute_force(spark)
+
+
 def test_texts_with_equal_signatures_are_compared_one_by_one(spark):
     words = [f"w{i}" for i in range(5004)]
     docs = [(0, " ".join(words[:4004]))]  # 0.8 similar to the whole text, less to one with another word in this part

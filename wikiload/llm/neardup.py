@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiload.llm.dartminhash import signatures
-from wikiload.llm.similar_sets import groups_of_keys, sets_of_forms, shingles, similar_classes
+from wikiload.llm.similar_sets import shingles, similar_classes, sketches
 from wikiload.llm.words import mix, slices
 from wikiload.session import run_dir, write_and_read
 
@@ -22,8 +22,6 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: At a similarity of 0.8 one of 20 bands of 5 agrees with a chance of 0.9996.
 BANDS, BAND_ROWS = 20, 5
-#: A large family is compared with its hub, then in groups that differ from the hub in the same way.
-STEPS = 2
 _AGAIN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,7 +49,7 @@ def _occurrences(elements: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _sketch_udf(words: int, bands: int, rows: int):
-    @F.arrow_udf("form bigint, bands array<bigint>")
+    @F.arrow_udf("form bigint, keys array<bigint>, size bigint, sketch array<bigint>")
     def sketch(texts: pa.Array) -> pa.Array:
         parts = []
         for part in slices(texts, 1 << 20):
@@ -60,9 +58,11 @@ def _sketch_udf(words: int, bands: int, rows: int):
             elements, weights = (np.concatenate(x) for x in zip(*sets, strict=True))
             darts = signatures(elements, first, bands * rows, weights.astype(float))
             keys = np.column_stack([_fold(darts[:, i * rows : (i + 1) * rows] + np.uint64(i)) for i in range(bands)])
-            forms = np.array([mix(_occurrences(*s)).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
+            sets = [_occurrences(*s) for s in sets]
+            forms = np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), bands).cast(pa.list_(pa.int64()))
-            parts.append(pa.StructArray.from_arrays([pa.array(forms, mask=np.diff(first) == 0), lists], names=["form", "bands"]))
+            columns = [pa.array(forms, mask=np.diff(first) == 0), lists, pa.array([len(s) for s in sets], pa.int64()), sketches(sets)]
+            parts.append(pa.StructArray.from_arrays(columns, names=["form", "keys", "size", "sketch"]))
         return pa.concat_arrays(parts)
 
     return sketch
@@ -83,11 +83,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
     text = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
     sketched = text.select("doc_id", "digest", _sketch_udf(words, bands, band_rows)("text").alias("sketch"))
     rows = write_and_read(sketched.select("doc_id", "digest", "sketch.*", F.monotonically_increasing_id().alias("row")), f"{folder}/rows")
-    keyed = rows.where(F.col("form").isNotNull()).select("form", F.explode("bands").alias("key"))
-    groups = groups_of_keys(keyed, folder)
     occurrences = lambda texts: [_occurrences(*s) for s in _weighted(texts, words)]
-    sets = write_and_read(sets_of_forms(text, rows, groups, occurrences), f"{folder}/sets")
-    roots = similar_classes(groups, sets, similarity, STEPS)
+    roots = similar_classes(text, rows, occurrences, similarity)
 
     named = rows.join(roots.withColumnRenamed("node", "form"), "form", "left")
     class_ = F.struct(F.coalesce("root", "form").alias("form"), F.when(F.col("form").isNull(), F.col("row")).alias("alone"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikiload.llm.similar_sets import groups_of_keys, parities, sets_of_forms, shingles, similar_classes
+from wikiload.llm.similar_sets import parities, shingles, similar_classes, sketches
 from wikiload.llm.words import NON_SPACE, mix, slices
 from wikiload.session import run_dir, write_and_read
 
@@ -80,7 +80,7 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, words: int =
         elements, first = shingles(texts, words, NON_SPACE)
         return [np.unique(elements[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
 
-    @F.arrow_udf("size bigint, form bigint, keys array<bigint>")
+    @F.arrow_udf("size bigint, form bigint, keys array<bigint>, sketch array<bigint>")
     def sketched(texts: pa.Array) -> pa.Array:
         parts = []
         for part in slices(texts, 1 << 20):
@@ -89,16 +89,14 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, words: int =
             keys, begin = join_keys(np.concatenate(sets), first, similarity)
             forms = np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(keys.view(np.int64)))
-            parts.append(pa.StructArray.from_arrays([pa.array(np.diff(first)), pa.array(forms, mask=np.diff(first) == 0), lists], names=["size", "form", "keys"]))
+            columns = [pa.array(np.diff(first)), pa.array(forms, mask=np.diff(first) == 0), lists, sketches(sets)]
+            parts.append(pa.StructArray.from_arrays(columns, names=["size", "form", "keys", "sketch"]))
         return pa.concat_arrays(parts)
 
     text = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
     rows = text.select("doc_id", "digest", sketched("text").alias("s")).select("doc_id", "digest", "s.*", F.monotonically_increasing_id().alias("row"))
     rows = write_and_read(rows, f"{folder}/rows")
-    keyed = rows.select("form", F.explode("keys").alias("key"))
-    groups = groups_of_keys(keyed, folder)
-    sets = write_and_read(sets_of_forms(text, rows, groups, distinct), f"{folder}/sets")
-    roots = similar_classes(groups, sets, similarity).withColumnRenamed("node", "form")
+    roots = similar_classes(text, rows, distinct, similarity).withColumnRenamed("node", "form")
 
     named = rows.select("doc_id", "row", "size", "form").join(roots, "form", "left")
     alone = F.when(F.col("form").isNull(), F.col("row"))

@@ -1,30 +1,31 @@
-"""Find all similar pairs in groups of sets without comparing all pairs of a large group.
-
-Members of a small group are compared pair by pair, first by short sketches. A
-larger group has a hub, and all members are compared with the hub only. Members
-that are similar to it are linked through it. A pair with a member that is not
-differs from the hub in some of the same elements, or it would not be similar.
-So members are grouped anew by the elements in which they differ from their
-hub, and the new groups are treated alike, until all are small. The work of each
-step is in proportion to the members.
+"""Find all sets that are linked by similarity, among those that share a key.
+
+Sets that share a key are compared by short sketches first. Sketches that are
+close enough join their sets to families, and links carry over; no similar pair
+is ever split. Then the sets of a family are compared themselves. A pair that is
+linked already, by way of others, is not compared again, so a group gives at
+most one link for each member. A group too large for one task is dealt to
+several, so that each two of its members meet in one of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikiload.llm.words import ALPHANUMERIC, mix, slices, word_hashes
 from wikiload.session import run_dir, write_and_read
 
-#: Groups of up to so many members are compared pair by pair.
-FEW = 256
 #: 64-bit words of the sketches that are compared before the sets.
 WORDS = 8
-#: Pairs of members that tell which differences are common in a group.
-SAMPLES = 4
+#: 64-bit words of the sketches within a family, which also tell long texts apart.
+LONG_WORDS = 64
+#: Sketches, and elements of sets, that one task compares with each other.
+SKETCHES, ELEMENTS = 1 << 14, 1 << 21
 
 
 def parities(elements: np.ndarray, first: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,128 +62,162 @@ def shingles(texts: pa.Array, words: int, word_bytes: np.ndarray = ALPHANUMERIC)
     return out, begin
 
 
-def groups_of_keys(keyed: DataFrame, folder: str) -> DataFrame:
-    """Groups for :func:`similar_classes`: every ``key`` of ``keyed`` with several distinct ``form``.
-
-    A form in much company has a low ``rank``: it is the text that others were
-    copied from. The keys are shuffled once, for counting and for choosing.
-    """
-    keyed = keyed.select("key", "form").repartition("key")
-    several = keyed.groupBy("key").agg(F.min("form").alias("low"), F.max("form").alias("high")).where("low < high").select("key")
-    shared = write_and_read(keyed.join(several.hint("merge"), "key", "left_semi").distinct(), f"{folder}/shared")
-    company = shared.groupBy("key").agg(F.count("*").alias("members"))
-    middle = shared.join(company, "key").groupBy("form").agg((-F.sum("members")).alias("rank"))
-    return write_and_read(shared.join(middle, "form"), f"{folder}/groups")
+def sketches(sets: list[np.ndarray]) -> pa.Array:
+    """The sketch of each set that :func:`similar_classes` needs."""
+    first = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    bits, _ = parities(np.concatenate(sets), first, np.full(len(sets), WORDS))
+    return pa.FixedSizeListArray.from_arrays(pa.array(bits.view(np.int64)), WORDS).cast(pa.list_(pa.int64()))
 
 
-def sets_of_forms(docs: DataFrame, rows: DataFrame, forms: DataFrame, elements) -> DataFrame:
-    """``form``, ``set`` and ``sketch`` of every distinct ``form`` in ``forms``.
+def similar_classes(docs: DataFrame, rows: DataFrame, elements: Callable[[pa.Array], list[np.ndarray]], similarity: float) -> DataFrame:
+    """``node`` and ``root``: sets linked by similarity, maybe by way of others, have one root.
 
-    ``rows`` tells each text's ``digest`` and ``form``, ``docs`` has ``digest``
-    and ``text``; one text of each form is read again. ``elements`` gives the
-    sorted elements of each text of an Arrow array.
+    ``rows`` tells each text's ``digest``, ``form`` (equal for equal sets, null
+    for empty ones), ``size``, ``sketch`` (see :func:`sketches`) and ``keys``, of
+    which similar sets share one. ``docs`` has ``digest`` and ``text``; one text
+    of each form is read again if its sketch is close to another. ``elements``
+    gives the sorted elements of each text of an Arrow array. Sets are similar
+    if their Jaccard similarity is at least ``similarity``, to six decimals.
+    Roots, and sets that are similar to no other, are left out.
     """
+    folder = run_dir(docs.sparkSession, "similar")
+    millionths = round(similarity * 1_000_000)
 
-    @F.arrow_udf("set array<bigint>, sketch array<bigint>")
+    @F.arrow_udf("array<bigint>")
     def read(texts: pa.Array) -> pa.Array:
         parts = []
         for part in slices(texts, 1 << 20):
             sets = elements(part)
-            first = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-            flat = np.concatenate(sets)
-            sketch, begin = parities(flat, first, np.full(len(sets), WORDS))
-            lists = (pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(x.view(np.int64))) for at, x in ((first, flat), (begin, sketch)))
-            parts.append(pa.StructArray.from_arrays(list(lists), names=["set", "sketch"]))
+            first = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+            parts.append(pa.ListArray.from_arrays(pa.array(first), pa.array(np.concatenate(sets).view(np.int64))))
         return pa.concat_arrays(parts)
 
-    chosen = rows.join(forms.select("form").distinct().hint("merge"), "form", "left_semi").groupBy("form").agg(F.min("digest").alias("digest"))
-    chosen = write_and_read(chosen, f"{run_dir(docs.sparkSession, 'sets')}/chosen")
+    rows = rows.where(F.col("form").isNotNull())
+    keyed = rows.select("form", F.explode("keys").alias("key")).repartition("key")  # shuffled once, for counting and for choosing
+    several = keyed.groupBy("key").agg(F.min("form").alias("low"), F.max("form").alias("high")).where("low < high").select("key")
+    shared = write_and_read(keyed.join(several.hint("merge"), "key", "left_semi").distinct(), f"{folder}/shared")
+    sketched = rows.groupBy("form").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+    sketched = _dealt(shared, F.lit(1), SKETCHES).join(sketched.hint("merge"), "form").select(F.explode("blocks").alias("block"), "form", "size", "sketch")
+    families = components(_linked(sketched, lambda table: _close(table, millionths)))
+    families = families.union(families.select("root", "root").distinct()).toDF("form", "key")
+
+    chosen = rows.join(families.hint("merge"), "form").groupBy("key", "form").agg(F.min("digest").alias("digest"), F.first("size").alias("size"))
+    chosen = write_and_read(_dealt(chosen, F.col("size"), ELEMENTS).select("digest", "form", "blocks"), f"{folder}/chosen")
     wanted = chosen.select("digest").distinct().hint("merge")  # it grows with the corpus, so it is never broadcast
     texts = docs.join(wanted, "digest", "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
-    return texts.join(chosen, "digest").select("form", read("text").alias("s")).select("form", "s.*")
+    sets = texts.join(chosen.hint("merge"), "digest").select("form", "blocks", read("text").alias("set"))
+    return components(_linked(sets.select(F.explode("blocks").alias("block"), "form", "set"), lambda table: _similar(table, millionths)))
 
 
-def similar_classes(groups: DataFrame, sets: DataFrame, similarity: float, steps: int | None = None) -> DataFrame:
-    """``node`` and ``root``: sets linked by similarity, maybe by way of others, have one root.
+def _dealt(members: DataFrame, weight: Column, most: int) -> DataFrame:
+    """``members`` with the ``blocks`` that each is compared in.
 
-    ``groups`` has ``key``, ``form`` and ``rank`` (lowest in the middle of a
-    group), each form once for a key; ``sets`` is that of :func:`sets_of_forms`.
-    Sets are similar if their Jaccard similarity is at least ``similarity``, to
-    six decimals. Only pairs that share a group are compared. Sets that are
-    similar to no other are left out.
+    Each two members (``form``) of a ``key`` meet in a block, and the members
+    of a block weigh about ``most`` together, or less.
     """
-    folder = run_dir(groups.sparkSession, "similar")
-    bits = sets.select("form", F.size("set").alias("size"), *(F.col("sketch")[i].alias(f"s{i}") for i in range(WORDS)))
-    sets = sets.select("form", "set")
-    millionths = round(similarity * 1_000_000)
-    gap = 1_000_000 / millionths - 1  # a similar set differs in so many elements for each of its own, at most
-    step, roots = 0, None
-    while True:
-        sized = groups.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("rank", "form")).alias("hub"))
-        sized = write_and_read(groups.join(sized.where("members > 1"), "key").select("key", "form", "members", F.col("hub.form").alias("hub")), f"{folder}/{step}-sized")
-        few = sized.where(F.col("members") <= FEW).select("key", "form").join(bits.hint("merge"), "form")
-        differ = sum((F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(WORDS)), F.lit(0))
-        near = (F.col("a.key") == F.col("b.key")) & (F.col("a.form") < F.col("b.form")) & (differ <= gap / (2 + gap) * (F.col("a.size") + F.col("b.size")) + 1e-6)
-        few = few.alias("a").join(few.hint("merge").alias("b"), near).select("a.form", F.col("b.form").alias("hub")).distinct()
-        linked = _compared(few, sets, millionths).where("linked").select("form", "hub")
-
-        pairs = sized.where((F.col("members") > FEW) & (F.col("form") != F.col("hub")))
-        if step == 0:  # most groups of a family have one hub, so they are taken as one
-            pairs = pairs.select(F.col("hub").alias("key"), "form", "hub").distinct()
-        compared = write_and_read(_compared(pairs.select("key", "form", "hub"), sets, millionths), f"{folder}/{step}-compared")
-        linked = linked.union(compared.where("linked").select("form", "hub")).toDF("a", "b")
-        roots = components(linked if roots is None else linked.union(roots))
-        if step + 1 == steps or compared.isEmpty():
-            return roots
-
-        rooted = compared.join(roots.withColumnRenamed("node", "form"), "form", "left").withColumn("root", F.coalesce("root", "form"))
-        unsettled = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-        left = rooted.join(unsettled, "key", "left_semi")
-        ends = [(F.min_by("differs", c), F.max_by("differs", c)) for c in (F.xxhash64("form", F.lit(i)) for i in range(SAMPLES))]
-        usual = left.groupBy("key").agg(F.flatten(F.array(*(F.array_intersect(a, b) for a, b in ends))).alias("usual"))
-        step += 1
-        keyed = write_and_read(_regrouped(left.join(usual, "key"), gap), f"{folder}/{step}-keys")
-        # Members of a key only matter if two can be a new link: of two roots, one of them not linked to the hub.
-        each = keyed.groupBy("key", "root").agg(F.count("*").alias("rank"), F.min("linked").alias("linked"))
-        open_ = each.groupBy("key").agg(F.count("*").alias("roots"), F.min("linked").alias("linked")).where("roots > 1 and not linked")
-        # A member of the rarest root is the next hub, as it is compared with all others.
-        ranks = each.join(open_.select("key"), "key").select("key", "root", "rank")
-        groups = write_and_read(keyed.select("key", "root", "form").join(ranks, ["key", "root"]), f"{folder}/{step}-groups")
-        if groups.isEmpty():
-            return roots
-
-
-def _compared(pairs: DataFrame, sets: DataFrame, millionths: int) -> DataFrame:
-    """``pairs`` (``form``, ``hub``) with the sizes of both sets, the elements that only one has, and whether they are similar."""
-    both = pairs.join(sets.hint("merge"), "form").join(sets.toDF("hub", "hub_set").hint("merge"), "hub")
-    both = both.select(*pairs.columns, F.size("set").alias("size"), F.size("hub_set").alias("hub_size"), F.array_except("set", "hub_set").alias("more"), F.array_except("hub_set", "set").alias("less"))
-    shared = (F.col("size") - F.size("more")).cast("long")
-    linked = shared * 1_000_000 >= F.lit(millionths).cast("long") * (F.col("hub_size") + F.size("more"))
-    return both.select(*pairs.columns, "size", "hub_size", linked.alias("linked"), F.array_sort(F.concat("more", "less")).alias("differs"))
-
-
-def _regrouped(left: DataFrame, gap: float) -> DataFrame:
-    """Members under keys of elements in which they differ from their hub.
-
-    If a and b have m and n differences from the hub, of which s are the same,
-    they differ from each other in m + n - 2s elements. For a similar pair that
-    is at most t = ``gap`` times either size, and n is at least m - t, so s is
-    at least (m + n - t) / 2. In any one order of all elements, the first
-    m - s + 1 differences of a and the first n - s + 1 of b then have one in
-    common. Differences that are usual in the group come last, so few members
-    share a key.
+    total = members.groupBy("key").agg(F.sum(weight).alias("total"))
+    parts = total.select("key", F.when(F.col("total") <= most, 1).otherwise(F.ceil(2 * F.col("total") / most)).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("form"), "parts").cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: (other != F.col("part")) | (F.col("parts") == 1))
+    blocks = F.transform(others, lambda other: F.xxhash64("key", F.least("part", other), F.greatest("part", other)))
+    return members.join(parts.hint("merge"), "key").withColumn("part", part).withColumn("blocks", blocks).drop("parts", "part")
+
+
+def _linked(members: DataFrame, compare: Callable[[pa.Table], Callable]) -> DataFrame:
+    """Links ``a`` and ``b`` that join all members of a ``block`` that are linked by any path.
+
+    ``compare`` takes a table of members and returns a function that tells, for
+    two arrays of their places, which pairs are linked.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_blocks(batches):
+            block, form = table["block"].to_numpy(), table["form"].to_numpy()
+            root = joined(np.searchsorted(block, block, side="right"), compare(table))
+            member = np.flatnonzero(root != np.arange(len(root)))
+            yield pa.RecordBatch.from_arrays([pa.array(form[member]), pa.array(form[root[member]])], names=["a", "b"])
+
+    return members.repartition("block").sortWithinPartitions("block").mapInArrow(link, "a bigint, b bigint")
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of whole blocks from batches that are sorted by ``block``."""
+    held = []
+    for batch in batches:
+        if batch.num_rows:
+            block = batch["block"].to_numpy()
+            last = int(np.searchsorted(block, block[-1]))
+            if held and (last or held[-1]["block"][0].as_py() != block[0]) or last:
+                yield pa.Table.from_batches([*held, batch.slice(0, last)])
+                held = []
+            held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def joined(end: np.ndarray, linked: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The first member that each member is linked with by any path.
+
+    Members of a group stand together, and ``end`` tells each where its group
+    ends. Only pairs that are not joined yet are passed to ``linked``.
     """
-    m = F.size("differs")
-    most = F.floor(gap * F.col("size") + 1e-6)
-    ordered = F.concat(F.array_except("differs", "usual"), F.array_intersect("differs", "usual"))
-    # A linked member needs a partner that is not, and that has more differences than this.
-    unlinked = F.when(F.col("linked"), F.floor(gap / (1 + gap) * F.col("hub_size") - 1e-6)).otherwise(0)
-    rows = left.select("key", "form", "root", "linked", m.alias("m"), most.alias("most"), unlinked.alias("unlinked"), ordered.alias("ordered"))
-    fewest = F.greatest(F.lit(0), F.col("m") - F.col("most"), "unlinked")
-    rows = rows.where(fewest <= F.col("m") + F.col("most"))
-    first = F.least(F.col("m"), F.floor((F.col("m") - fewest + F.col("most")) / 2) + 1).cast("int")
-    rows = rows.select("key", "form", "root", "linked", F.explode(F.slice("ordered", 1, first)).alias("element"))
-    return rows.select(F.xxhash64("key", "element").alias("key"), "form", "root", "linked")
+    root = np.arange(len(end))
+    member, ahead = root, 1
+    while len(member := member[member + ahead < end[member]]):
+        a = member[root[member] != root[member + ahead]]
+        a = a[linked(a, a + ahead)] if len(a) else a
+        while len(a := a[root[a] != root[a + ahead]]):
+            low, high = np.minimum(root[a], root[a + ahead]), np.maximum(root[a], root[a + ahead])
+            np.minimum.at(root, high, low)
+            while (root != (root := root[root])).any():
+                pass
+        ahead += 1
+    return root
+
+
+def _few_differ(bits: np.ndarray, sizes: np.ndarray, millionths: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Which pairs may be similar, as their sketches and sizes differ little enough."""
+    share = (1_000_000 - millionths) / (1_000_000 + millionths)
+
+    def few(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        most = share * (sizes[a] + sizes[b]) + 1e-6
+        near = np.abs(sizes[a] - sizes[b]) <= most
+        near[near] = np.bitwise_count(bits[a[near]] ^ bits[b[near]]).sum(axis=1, dtype=np.int64) <= most[near]
+        return near
+
+    return few
+
+
+def _close(table: pa.Table, millionths: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    bits = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, WORDS)
+    return _few_differ(bits, table["size"].to_numpy(), millionths)
+
+
+def _similar(table: pa.Table, millionths: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    sets = table["set"].combine_chunks()
+    sizes, elements = sets.value_lengths().to_numpy().astype(np.int64), sets.flatten().to_numpy()
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    bits, _ = parities(elements.view(np.uint64), first, np.full(len(sizes), LONG_WORDS))
+    few = _few_differ(bits.reshape(-1, LONG_WORDS), sizes, millionths)
+    distinct, codes = np.unique(elements, return_inverse=True)
+
+    def shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many elements both sets of each pair have."""
+        sets, pair = np.concatenate([a, b]), np.tile(np.arange(len(a)), 2)
+        count = sizes[sets]
+        at = np.arange(count.sum()) + np.repeat(first[sets] - (np.cumsum(count) - count), count)
+        both = np.sort(np.repeat(pair, count) * len(distinct) + codes[at])
+        return np.bincount(both[1:][both[1:] == both[:-1]] // len(distinct), minlength=len(a))
+
+    def similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        out = few(a, b)
+        a, b = a[out], b[out]
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes[a] + sizes[b]) // ELEMENTS)) + 1
+        common = np.concatenate([shared(*pairs) for pairs in zip(np.split(a, cuts), np.split(b, cuts), strict=True)])
+        out[out] = common * 1_000_000 >= millionths * (sizes[a] + sizes[b] - common)
+        return out
+
+    return similar
 
 
 def components(links: DataFrame) -> DataFrame:
