@@ -83,6 +83,17 @@ def test_groups_dealt_to_several_tasks_lose_no_link(spark, monkeypatch):
     test_classes_equal_brute_force(spark)
 
 
+def test_sketches_tell_long_sets_apart():
+    rng = np.random.default_rng(3)
+    sets = []
+    for size in (40, 1000, 3000, 4095, 4096, 4100, 9000, 40000):
+        elements = rng.integers(1, 2**62, size + size // 50).astype(np.uint64)
+        sets += [np.sort(elements[:size]), np.sort(elements[size // 50 :])]
+    close = similar_sets._close(pa.table({"sketch": similar_sets.sketches(sets), "size": [len(s) for s in sets]}), 900_000)
+    a, b = np.triu_indices(len(sets), 1)
+    assert close(a, b).tolist() == ((a % 2 == 0) & (b == a + 1)).tolist()
+
+
 def test_texts_with_equal_signatures_are_compared_one_by_one(spark):
     words = [f"w{i}" for i in range(5004)]
     docs = [(0, " ".join(words[:4004]))]  # 0.8 similar to the whole text, less to one with another word in this part

@@ -20,10 +20,8 @@ from pyspark.sql import functions as F
 from wikiload.llm.words import ALPHANUMERIC, mix, slices, word_hashes
 from wikiload.session import run_dir, write_and_read
 
-#: 64-bit words of the sketches that are compared before the sets.
-WORDS = 8
-#: 64-bit words of the sketches within a family, which also tell long texts apart.
-LONG_WORDS = 64
+#: Least and most 64-bit words of a sketch. Long sets have longer ones: in a short one their bits would cancel out.
+WORDS, MOST_WORDS = 8, 256
 #: Sketches, and elements of sets, that one task compares with each other.
 SKETCHES, ELEMENTS = 1 << 14, 1 << 21
 
@@ -44,6 +42,15 @@ def parities(elements: np.ndarray, first: np.ndarray, words: np.ndarray) -> tupl
     return out, begin
 
 
+def sketch_words(sizes: np.ndarray) -> np.ndarray:
+    """64-bit words of the sketches of sets of these sizes: about a bit for each element.
+
+    They are powers of two, so a long sketch folds to the shorter one of the same set.
+    """
+    bits = np.clip(sizes, 64 * WORDS, 64 * MOST_WORDS)
+    return 1 << (np.log2(bits).astype(np.int64) - 6)
+
+
 def shingles(texts: pa.Array, words: int, word_bytes: np.ndarray = ALPHANUMERIC) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's runs of ``words`` words, and where each text's begin.
 
@@ -65,8 +72,8 @@ def shingles(texts: pa.Array, words: int, word_bytes: np.ndarray = ALPHANUMERIC)
 def sketches(sets: list[np.ndarray]) -> pa.Array:
     """The sketch of each set that :func:`similar_classes` needs."""
     first = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-    bits, _ = parities(np.concatenate(sets), first, np.full(len(sets), WORDS))
-    return pa.FixedSizeListArray.from_arrays(pa.array(bits.view(np.int64)), WORDS).cast(pa.list_(pa.int64()))
+    bits, begin = parities(np.concatenate(sets), first, sketch_words(np.diff(first)))
+    return pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(bits.view(np.int64)))
 
 
 def similar_classes(docs: DataFrame, rows: DataFrame, elements: Callable[[pa.Array], list[np.ndarray]], similarity: float) -> DataFrame:
@@ -175,30 +182,50 @@ def joined(end: np.ndarray, linked: Callable[[np.ndarray, np.ndarray], np.ndarra
     return root
 
 
-def _few_differ(bits: np.ndarray, sizes: np.ndarray, millionths: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+def _folded(bits: np.ndarray, begin: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each number of words the sketches of at least so many, folded to it, and each set's row among them."""
+    words = np.diff(begin)
+    width = int(words.max(initial=WORDS))
+    member, rows, out = np.empty(0, np.int64), np.empty((0, 2 * width), np.uint64), {}
+    while width >= WORDS:
+        new = np.flatnonzero(words == width)
+        member = np.concatenate([member, new])
+        rows = np.concatenate([rows[:, :width] ^ rows[:, width:], bits[begin[new][:, None] + np.arange(width)]])
+        place = np.zeros(len(words), np.int64)
+        place[member] = np.arange(len(member))
+        out[width] = rows, place
+        width //= 2
+    return out
+
+
+def _few_differ(bits: np.ndarray, begin: np.ndarray, sizes: np.ndarray, millionths: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """Which pairs may be similar, as their sketches and sizes differ little enough."""
     share = (1_000_000 - millionths) / (1_000_000 + millionths)
+    words, folded = np.diff(begin), _folded(bits, begin)
 
     def few(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         most = share * (sizes[a] + sizes[b]) + 1e-6
         near = np.abs(sizes[a] - sizes[b]) <= most
-        near[near] = np.bitwise_count(bits[a[near]] ^ bits[b[near]]).sum(axis=1, dtype=np.int64) <= most[near]
+        shorter = np.where(near, np.minimum(words[a], words[b]), 0)
+        for width, (rows, place) in folded.items():
+            at = np.flatnonzero(shorter == width)
+            near[at] = np.bitwise_count(rows[place[a[at]]] ^ rows[place[b[at]]]).sum(axis=1, dtype=np.int64) <= most[at]
         return near
 
     return few
 
 
 def _close(table: pa.Table, millionths: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    bits = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, WORDS)
-    return _few_differ(bits, table["size"].to_numpy(), millionths)
+    sketch = table["sketch"].combine_chunks()
+    begin = np.concatenate([[0], np.cumsum(sketch.value_lengths().to_numpy(), dtype=np.int64)])
+    return _few_differ(sketch.flatten().to_numpy().view(np.uint64), begin, table["size"].to_numpy(), millionths)
 
 
 def _similar(table: pa.Table, millionths: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     sets = table["set"].combine_chunks()
     sizes, elements = sets.value_lengths().to_numpy().astype(np.int64), sets.flatten().to_numpy()
     first = np.concatenate([[0], np.cumsum(sizes)])
-    bits, _ = parities(elements.view(np.uint64), first, np.full(len(sizes), LONG_WORDS))
-    few = _few_differ(bits.reshape(-1, LONG_WORDS), sizes, millionths)
+    few = _few_differ(*parities(elements.view(np.uint64), first, sketch_words(sizes)), sizes, millionths)
     distinct, codes = np.unique(elements, return_inverse=True)
 
     def shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
