@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import time
 
+import pyarrow.parquet as pq
+
 from wikiload.session import write_and_read
 
 
@@ -21,3 +23,9 @@ def test_a_written_step_keeps_no_shuffle_files(spark, scratch):
         time.sleep(0.1)
     assert not left
     assert sorted(tuple(r) for r in step.collect()) == [(k, 100) for k in range(10)] == sorted(tuple(r) for r in counted.collect())
+
+
+def test_a_written_step_is_packed_tightly(spark, scratch):
+    write_and_read(spark.range(10), str(scratch / "step"))
+    files = [pq.ParquetFile(f).metadata for f in (scratch / "step").glob("*.parquet")]
+    assert {m.row_group(0).column(0).compression for m in files if m.num_rows} == {"ZSTD"}
