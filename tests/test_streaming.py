@@ -92,6 +92,15 @@ def test_dedupe_stream_equals_batch(spark, scratch):
     assert got == want
 
 
+def test_state_is_kept_on_disk(spark, scratch):
+    df = _run_twice(spark, scratch, "arrived_at", live.run_progress)
+    saved = {p.suffix for p in (scratch / "checkpoint" / "state").rglob("[0-9]*") if p.is_file()}
+    assert ".changelog" in saved and ".delta" not in saved  # only what a batch changed, not a map of everything
+    assert not any(spark.conf.get(key, None) for key in live.STATE_STORE)
+    got = {r["run_id"]: r["pages"] for r in live.latest(spark, str(scratch / "out"), ["run_id"]).collect()}
+    assert got == {r["run_id"]: r["pages"] for r in ev.run_rates(df).collect()}
+
+
 def test_late_rows_are_counted_over_all_batches(spark, scratch):
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
     day = dt.datetime(2024, 1, 2)
