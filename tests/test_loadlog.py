@@ -49,6 +49,11 @@ def test_bad_lines_are_flagged(spark, line):
     assert parsed["ok"] is False and parsed["ts"] is None and parsed["total_pages"] is None
 
 
+def test_lines_are_parsed_once(spark, capsys):
+    sm.import_samples(_lines(spark, ["a made-up line"])).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
+
+
 def test_offsets_and_missing_queue(spark):
     lines = ['[2022-08-01T02:00:00+02:00] {"pages_ps":1.5,"tot_ps":3.0,"total_pages":7,"cycle_pages":1}']
     parsed = loadlog.parse_lines(_lines(spark, lines)).first()
