@@ -79,6 +79,13 @@ def test_ranks_equal_plain_steps(linked):
     check_ranks(rows, linked[1].collect())
 
 
+def test_only_totals_of_wikis_are_broadcast(linked, capsys):
+    ranked = links.article_rank(*(table.checkpoint() for table in linked))
+    ranked.collect()
+    ranked.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("BroadcastHashJoin") <= 1
+
+
 def test_ranks_of_whole_dumps(spark, data_dir):
     tables = str(data_dir / "sf0.001")
     table = convert.extract_links(spark, tables).collect()

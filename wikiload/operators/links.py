@@ -43,13 +43,13 @@ def page_links(pages: DataFrame, redirects: DataFrame) -> DataFrame:
     """
     titles = pages.where(F.col("title").isNotNull()).groupBy("wiki", normal_title(F.col("title")).alias("link_title"))
     titles = titles.agg(F.min(F.struct("page_id", "is_tagged")).alias("found"))
-    targets = titles.select("wiki", "link_title", "found.*").join(redirects.select("wiki", "page_id", "final_id"), ["wiki", "page_id"], "left")
+    targets = titles.select("wiki", "link_title", "found.*").join(redirects.select("wiki", "page_id", "final_id").hint("merge"), ["wiki", "page_id"], "left")
     target = F.when(F.col("is_tagged"), F.col("final_id")).otherwise(F.col("page_id"))
     targets = targets.select("wiki", "link_title", "is_tagged", target.alias("target_id"))
     linked = pages.where("not is_tagged").select("wiki", "page_id", F.explode("links").alias("link_title"))
     linked = linked.groupBy("wiki", "page_id", "link_title").agg(F.count("*").alias("links"))
     status = F.when(F.col("is_tagged").isNull(), "missing").when(F.col("is_tagged"), "redirect").otherwise("article")
-    return linked.join(targets, ["wiki", "link_title"], "left").select("wiki", "page_id", "link_title", "links", status.alias("status"), "target_id")
+    return linked.join(targets.hint("merge"), ["wiki", "link_title"], "left").select("wiki", "page_id", "link_title", "links", status.alias("status"), "target_id")
 
 
 def article_rank(pages: DataFrame, links: DataFrame, least_gain: float = LEAST_GAIN) -> DataFrame:
@@ -60,6 +60,9 @@ def article_rank(pages: DataFrame, links: DataFrame, least_gain: float = LEAST_G
     wiki. Links to the article itself don't count, and several from one article
     count once. Ranks of a wiki sum up to 1.
 
+    Articles and links are merged in every step and not broadcast, as the driver
+    would else collect them again each time.
+
     Each step passes on what came in with the last one. Readers at articles
     without links spread evenly, as all others do at the beginning, so they are
     left out until the end and only scale the result.
@@ -67,18 +70,20 @@ def article_rank(pages: DataFrame, links: DataFrame, least_gain: float = LEAST_G
     articles = pages.where("not is_tagged").select("wiki", "page_id", "title")
     edges = links.where("target_id is not null and target_id != page_id").select("wiki", "page_id", "target_id").distinct()
     out = edges.groupBy("wiki", "page_id").agg(F.count("*").alias("links_out"))
-    edges = cut_lineage(edges.join(out, ["wiki", "page_id"]))
+    edges = cut_lineage(edges.join(out.hint("merge"), ["wiki", "page_id"]))
     sizes = articles.groupBy("wiki").agg((1 / F.count("*")).alias("gain"))
     state = cut_lineage(articles.join(sizes, "wiki").select("wiki", "page_id", F.col("gain").alias("rank"), "gain"))
     while (state.agg(F.max(F.col("gain") / F.col("rank"))).first()[0] or 0) > least_gain:
         for _ in range(STEPS):
-            passed = state.where("gain > 0").join(edges, ["wiki", "page_id"])
+            passed = state.where("gain > 0").join(edges.hint("merge"), ["wiki", "page_id"])
             passed = passed.select("wiki", F.col("target_id").alias("page_id"), F.lit(0.0).alias("rank"), (FOLLOWED * F.col("gain") / F.col("links_out")).alias("gain"))
             state = state.withColumn("gain", F.lit(0.0)).unionByName(passed).groupBy("wiki", "page_id")
             state = state.agg((F.sum("rank") + F.sum("gain")).alias("rank"), F.sum("gain").alias("gain"))
         state = cut_lineage(state)
     totals = state.groupBy("wiki").agg(F.sum("rank").alias("total"))
     incoming = edges.groupBy("wiki", F.col("target_id").alias("page_id")).agg(F.count("*").alias("links_in"))
-    ranked = articles.join(state, ["wiki", "page_id"]).join(totals, "wiki").join(incoming, ["wiki", "page_id"], "left").join(out, ["wiki", "page_id"], "left")
+    ranked = articles.join(state.hint("merge"), ["wiki", "page_id"]).join(totals, "wiki")
+    for count in (incoming, out):
+        ranked = ranked.join(count.hint("merge"), ["wiki", "page_id"], "left")
     counts = (F.coalesce(c, F.lit(0)).alias(c) for c in ("links_in", "links_out"))
     return ranked.select("wiki", "page_id", "title", *counts, (F.col("rank") / F.col("total")).alias("rank"))
