@@ -38,7 +38,7 @@ def _land(df, folder, order, parts):
             spark.createDataFrame(chunk, COMPLETION_EVENT).coalesce(1).write.parquet(f"{folder}/part-{p:03d}")
 
 
-def _run_twice(spark, scratch, order, build, mode="update", sink=None):
+def _run_twice(spark, scratch, order, build, mode="update", sink=None, on_disk=False):
     df, _ = _events(spark)
     _land(df, str(scratch / "parts"), order, 4)
     landed = scratch / "landing"
@@ -53,7 +53,7 @@ def _run_twice(spark, scratch, order, build, mode="update", sink=None):
         stream = build(live.event_stream(spark, str(landed)))
         writer = stream.writeStream.outputMode(mode)
         writer = sink(writer) if sink else writer.foreachBatch(live.batch_folder_sink(str(scratch / "out")))
-        live.run_available(writer, str(scratch / "checkpoint"))
+        live.run_available(writer, str(scratch / "checkpoint"), on_disk)
     return df
 
 
@@ -93,7 +93,7 @@ def test_dedupe_stream_equals_batch(spark, scratch):
 
 
 def test_state_is_kept_on_disk(spark, scratch):
-    df = _run_twice(spark, scratch, "arrived_at", live.run_progress)
+    df = _run_twice(spark, scratch, "arrived_at", live.run_progress, on_disk=True)
     saved = {p.suffix for p in (scratch / "checkpoint" / "state").rglob("[0-9]*") if p.is_file()}
     assert ".changelog" in saved and ".delta" not in saved  # only what a batch changed, not a map of everything
     assert not any(spark.conf.get(key, None) for key in live.STATE_STORE)
